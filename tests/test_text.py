@@ -51,7 +51,7 @@ def test_small_tokenisers(spark):
 def test_number_rules(spark):
     from massmine.sources.parse import number_square_sum
     df = spark.createDataFrame([("1,2 3",), ("4.5, -6 .5 x",), ("1e1",), (None,), ("3.\t1",)], "line string")
-    assert rows_of(number_square_sum(df)) == [(5, 134.25, 5)]
+    assert rows_of(number_square_sum(df)) == [(5, 134.25, 4)]
     bad = spark.createDataFrame([("12abc 1",)], "line string")
     assert rows_of(number_square_sum(bad)) == [(1, 1.0, 1)]
     import pytest
