@@ -14,10 +14,11 @@ _MASK52 = (1 << 52) - 1
 _TWO52 = float(1 << 52)
 
 
-def uniform(seed: int, round_no: int | Column, key: Column) -> Column:
+def uniform(seed: int | Column, round_no: int | Column, key: Column) -> Column:
     """A uniform draw in (0, 1) from a hash of (seed, round, key)."""
     rnd = round_no if isinstance(round_no, Column) else F.lit(int(round_no))
-    h = F.xxhash64(F.lit(int(seed)), rnd, key)
+    sd = seed if isinstance(seed, Column) else F.lit(int(seed))
+    h = F.xxhash64(sd, rnd, key)
     return (h.bitwiseAND(F.lit(_MASK52)).cast("double") + F.lit(0.5)) / F.lit(_TWO52)
 
 
