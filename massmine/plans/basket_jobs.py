@@ -165,3 +165,25 @@ c AS (SELECT p1.i AS item_a, p2.i AS item_b, count(*) AS freq FROM p p1 JOIN p p
 SELECT item_a, item_b, freq::BIGINT AS freq, freq / (SELECT n FROM n) AS support
 FROM c WHERE freq >= ceil({MINSUP} * (SELECT n FROM n))
 """
+
+
+def item_name_edit_join_job(spark: SparkSession, data_dir: str, t: int = 2) -> DataFrame:
+    from massmine.operators.simjoin import edit_join
+    items = read_table(spark, data_dir, "basket_lines").select(F.col("item").alias("name"))
+    return edit_join(items, t)
+
+
+def basket_jaccard_join_job(spark: SparkSession, data_dir: str, t: float = 0.25, m: int = 3) -> DataFrame:
+    from massmine.operators.simjoin import jaccard_join
+    b = ops.build_baskets(read_table(spark, data_dir, "basket_lines").select("tid", "item"))
+    pairs = jaccard_join(b.where(F.col("n_items") >= m), t, "tid")
+    return pairs.select(F.col("id_a").alias("tid_a"), F.col("id_b").alias("tid_b"), "distance")
+
+
+BASKET_JACCARD_JOIN_SQL = """
+WITH b AS (SELECT tid, list_distinct(list(item)) AS s FROM basket_lines WHERE item IS NOT NULL GROUP BY tid
+           HAVING len(list_distinct(list(item))) >= 3),
+p AS (SELECT x.tid AS tid_a, y.tid AS tid_b, len(list_intersect(x.s, y.s)) AS i, len(x.s) + len(y.s) AS t
+      FROM b x JOIN b y ON x.tid < y.tid)
+SELECT tid_a, tid_b, 1.0 - i / (t - i) AS distance FROM p WHERE 4 * (t - 2 * i) <= t - i
+"""

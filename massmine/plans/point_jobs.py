@@ -408,3 +408,15 @@ SELECT center_set, label, sum(c)::BIGINT AS n_points, count(*)::BIGINT AS n_clus
        greatest(0.0, -sum(c / n * log2(c / n))) AS entropy
 FROM c JOIN t USING (center_set, label) GROUP BY center_set, label
 """
+
+
+def hamming_join_job(spark: SparkSession, data_dir: str, t: int = 8) -> DataFrame:
+    from massmine.operators.simjoin import hamming_join
+    pairs = hamming_join(points_of(spark, data_dir).select("point_id", "code"), t)
+    return pairs.select(F.col("id_a").alias("point_id_a"), F.col("id_b").alias("point_id_b"), "distance")
+
+
+HAMMING_JOIN_SQL = """
+SELECT a.point_id AS point_id_a, b.point_id AS point_id_b, bit_count(xor(a.code, b.code))::INTEGER AS distance
+FROM points a JOIN points b ON a.point_id < b.point_id WHERE bit_count(xor(a.code, b.code)) <= 8
+"""

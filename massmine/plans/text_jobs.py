@@ -104,3 +104,24 @@ SELECT count(*) FILTER (WHERE regexp_full_match(t, '[0-9]+(\.[0-9]*)?([eE][+-]?[
            AS n_skipped
 FROM t
 """
+
+
+def corpus_near_duplicates_job(spark: SparkSession, data_dir: str, t: float = 0.2) -> DataFrame:
+    """Pairs of lines whose distinct-word sets are within Jaccard distance t."""
+    from pyspark.sql import functions as F
+
+    from massmine.functions.text import words
+    from massmine.operators.simjoin import jaccard_join
+    sets = corpus(spark, data_dir).select("line_id", F.array_distinct(words(F.col("text"))).alias("items"))
+    pairs = jaccard_join(sets, t, "line_id")
+    return pairs.select(F.col("id_a").alias("line_id_a"), F.col("id_b").alias("line_id_b"), "distance")
+
+
+CORPUS_NEAR_DUPLICATES_SQL = f"""
+WITH s AS (SELECT line_id, list_distinct(regexp_extract_all(text, '{_WORD}')) AS s FROM corpus_lines),
+q AS (SELECT * FROM s WHERE len(s) > 0),
+p AS (SELECT a.line_id AS line_id_a, b.line_id AS line_id_b, len(list_intersect(a.s, b.s)) AS i,
+             len(a.s) + len(b.s) AS t
+      FROM q a JOIN q b ON a.line_id < b.line_id)
+SELECT line_id_a, line_id_b, 1.0 - i / (t - i) AS distance FROM p WHERE 5 * (t - 2 * i) <= t - i
+"""
