@@ -420,3 +420,44 @@ HAMMING_JOIN_SQL = """
 SELECT a.point_id AS point_id_a, b.point_id AS point_id_b, bit_count(xor(a.code, b.code))::INTEGER AS distance
 FROM points a JOIN points b ON a.point_id < b.point_id WHERE bit_count(xor(a.code, b.code)) <= 8
 """
+
+
+def kmedoids_alternate_job(spark: SparkSession, data_dir: str, center_set: int = CENTER_SET,
+                           max_iter: int = 10) -> DataFrame:
+    """Alternating k-medoids started from the points nearest to a given centre set."""
+    from massmine.operators.medoids import kmedoids_alternate, nearest_points
+    init = centers_of(spark, data_dir).where(F.col("center_set") == center_set).orderBy("center_idx").collect()
+    if not init:
+        raise ValueError(f"no centre set {center_set}")
+    pts = cut_lineage(points_of(spark, data_dir, init[0]["dataset"]).select("point_id", "coords"))
+    start = nearest_points(pts, [list(r["coords"]) for r in init])
+    return kmedoids_alternate(pts, start, max_iter)
+
+
+def kmedian_coreset_job(spark: SparkSession, data_dir: str, dataset: str = DATASET, k: int = 12,
+                        blocks: int | None = None) -> DataFrame:
+    from massmine.operators.medoids import kmedian_coreset
+    return kmedian_coreset(points_of(spark, data_dir, dataset).select("point_id", "coords"), k, blocks)
+
+
+def single_linkage_job(spark: SparkSession, data_dir: str, dataset: str = "plane", k: int | None = 6,
+                       t: float | None = None, out_root: str | None = None) -> DataFrame:
+    """Single-linkage clusters; the merge history is written as a side table."""
+    from massmine.operators.hierarchy import single_linkage
+    pts = cut_lineage(points_of(spark, data_dir, dataset).select("point_id", "coords"))
+    clusters, steps = single_linkage(pts, k=k if t is None else None, t=t)
+    replace_table(steps, out_root or scratch_path(spark, "dendrogram"))
+    return clusters
+
+
+def agglomerative_clustering_job(spark: SparkSession, data_dir: str, dataset: str = "plane",
+                                 linkage: str = "complete", k: int | None = 6, t: float | None = None,
+                                 m: int = 1000) -> DataFrame:
+    from massmine.operators.hierarchy import agglomerative
+    return agglomerative(points_of(spark, data_dir, dataset), linkage, k if t is None else None, t, m)
+
+
+def divisive_clustering_job(spark: SparkSession, data_dir: str, dataset: str = DATASET, k: int = 12,
+                            seed: int = 42) -> DataFrame:
+    from massmine.operators.hierarchy import divisive
+    return divisive(points_of(spark, data_dir, dataset), k, seed)
