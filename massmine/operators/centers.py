@@ -63,6 +63,12 @@ def with_nearest(points: DataFrame, centers: DataFrame, join_cols: list[str], ke
     one is joined by a shuffle instead.
     """
     n_centers = centers.count()
+    if n_centers <= MAX_BROADCAST_CENTERS and len(join_cols) == 1:
+        # A small centre table names few groups: filter the points by them so
+        # the scan skips row groups of every other group.
+        key = join_cols[0]
+        groups = [r[0] for r in centers.select(key).distinct().collect() if r[0] is not None]
+        points = points.where(F.col(key).isin(groups))
     packed = pack_centers(centers, (keep or []) + join_cols, idx, coords)
     m = nearest(F.col(coords), F.col("_cs"))
     return (points.join(_maybe_broadcast(packed, n_centers), join_cols)
