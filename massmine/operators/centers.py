@@ -397,15 +397,26 @@ def choose_k(points: DataFrame, method: str = "farthest", min_gain: float = 0.1,
     """
     if not 0 < min_gain < 1:
         raise ValueError("min_gain must lie in (0, 1)")
-    radii, picks = radius_profile(points, k_max, id_col, coords)
+    # The traversal is deterministic, so a longer one starts with the picks
+    # of a shorter one: extend it only as far as the doubling needs, at least
+    # doubling its length each time (fewer than twice the needed steps).
+    profile = {"n": 0, "radii": [], "picks": []}
+
+    def reach(k: int) -> None:
+        if profile["n"] < k:
+            n = min(k_max, max(k, 2 * profile["n"]))
+            profile["radii"], profile["picks"] = radius_profile(points, n, id_col, coords)
+            profile["n"] = n
+
     cache: dict[int, float] = {}
 
     def cost(k: int) -> float:
         if k not in cache:
+            reach(k)
             if method == "farthest":
-                cache[k] = radii[k - 1]
+                cache[k] = profile["radii"][k - 1]
             else:
-                seeds = [list(r[coords]) for r in picks[:k]]
+                seeds = [list(r[coords]) for r in profile["picks"][:k]]
                 cache[k] = lloyd(points, seeds, coords=coords)["cost"]
         return cache[k]
 

@@ -100,3 +100,47 @@ def test_kmeans_pp_weights(spark):
                   .withColumn("o", F.row_number().over(Window.partitionBy("s").orderBy("r")))
                   .where("o = 1").agg(F.avg((F.col("point_id") == 1).cast("double"))).first()[0])
         assert abs(firsts - want) < 0.04
+
+
+def _brute_choose_k(xs, min_gain, k_max):
+    import numpy as np
+    x = np.array(xs, dtype=float)
+    picks = [0]
+    near = np.sqrt(((x - x[0]) ** 2).sum(axis=1))
+    radii = []
+    while len(radii) < k_max:
+        if len(picks) == len(x):
+            radii.append(0.0)
+            continue
+        radii.append(float(near.max()))
+        nxt = int(np.argmax(near))          # ties to the lowest id (ids are row order)
+        picks.append(nxt)
+        near = np.minimum(near, np.sqrt(((x - x[nxt]) ** 2).sum(axis=1)))
+    cost = {k: radii[k - 1] for k in range(1, k_max + 1)}
+    k = 1
+    seen = {1}
+    while 2 * k <= k_max:
+        prev, nxt_cost = cost[k], cost[2 * k]
+        k *= 2
+        seen.add(k)
+        if (prev - nxt_cost) / prev < min_gain if prev > 0 else True:
+            break
+    chosen = k
+    for kk in range(max(1, k // 2), k + 1):
+        seen.add(kk)
+        if cost[kk] <= (1 + min_gain) * cost[k]:
+            chosen = kk
+            break
+    return [(kk, cost[kk], kk == chosen) for kk in sorted(seen)]
+
+
+def test_choose_k_matches_brute_force(spark):
+    from massmine.operators.centers import choose_k
+    # made-up points: three tight groups, one far point and a repeated point
+    xs = [[0, 0], [0.1, 0], [0, 0.1], [5, 5], [5.1, 5], [5, 5.2], [9, 0], [9.1, 0.1], [30, 30], [0, 0]]
+    df = spark.createDataFrame([(i, [float(v) for v in p]) for i, p in enumerate(xs)],
+                               "point_id long, coords array<double>")
+    for min_gain, k_max in [(0.1, 16), (0.5, 8), (0.01, 16)]:
+        got = [(k, round(c, 9), ch) for k, c, ch in choose_k(df, "farthest", min_gain, k_max)]
+        want = [(k, round(c, 9), ch) for k, c, ch in _brute_choose_k(xs, min_gain, k_max)]
+        assert got == want
