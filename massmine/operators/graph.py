@@ -26,7 +26,7 @@ def _small_star(e: DataFrame) -> DataFrame:
     return linked.unionByName(own).where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the lowest vertex id of its component: (id, label).
 
     Alternates the large-star and small-star edge rewrites until the edge set
@@ -38,10 +38,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     """
     e = cut_lineage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                     .where(F.col("a") != F.col("b")).distinct())
-    for _ in range(max_rounds):
+    size = e.count()
+    while size:
         nxt = cut_lineage(_small_star(cut_lineage(_large_star(e))))
-        same = (nxt.count() == e.count()
-                and nxt.join(e, ["a", "b"], "left_anti").limit(1).count() == 0)
+        before, size = size, nxt.count()
+        same = before == size and nxt.join(e, ["a", "b"], "left_anti").isEmpty()
         e = nxt
         if same:
             break
@@ -51,7 +52,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             .select("id", F.coalesce("label", "id").alias("label")))
 
 
-def boruvka_forest(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def boruvka_forest(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Minimum spanning forest of (a, b, d) edges under the total order (d, a, b).
 
     Each round every component takes its lightest outgoing edge; those edges
@@ -61,7 +62,7 @@ def boruvka_forest(vertices: DataFrame, edges: DataFrame, max_rounds: int = 64)
     forest = None
     comp = cut_lineage(vertices.select("id").distinct().withColumn("c", F.col("id")))
     e = cut_lineage(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "d").distinct())
-    for _ in range(max_rounds):
+    while True:
         lab = (e.join(comp.select(F.col("id").alias("a"), F.col("c").alias("ca")), "a")
                .join(comp.select(F.col("id").alias("b"), F.col("c").alias("cb")), "b")
                .where(F.col("ca") != F.col("cb")))
