@@ -66,18 +66,34 @@ def find_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tu
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+_powers = np.ones((2, 1), np.uint64)
+
+
+def _running_powers(n: int) -> np.ndarray:
+    """The first ``n`` powers of the base and of its inverse modulo 2^64."""
+    global _powers
+    if _powers.shape[1] < n:
+        size = max(n, CHUNK_BYTES)
+        _powers = np.stack([np.cumprod(np.full(size, x, np.uint64)) for x in (_BASE, _INVERSE)])
+    return _powers[:, :n]
+
+
+def hash_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values in each range, the same wherever in the array they stand."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    power, back = _running_powers(len(values))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * power)))
+    return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+
+
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
-    """A 64-bit hash of every word from one running sum over the bytes.
+    """A 64-bit hash of every word.
 
     ``values`` holds a number per byte value; equal numbers make bytes count as
     the same letter, which is how case is folded.
     """
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    power = np.cumprod(np.full(len(data), _BASE, np.uint64))
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values[data] * power)))
-    back = np.cumprod(np.full(len(data), _INVERSE, np.uint64))
-    return mix((total[ends] - total[starts]) * back[starts] + (ends - starts).astype(np.uint64))
+    return hash_ranges(values[data], starts, ends)
 
 
 def folded_values() -> np.ndarray:

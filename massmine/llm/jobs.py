@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from massmine.llm import decontaminate, near_duplicates, toxicity
+from massmine.llm import (decontaminate, encode, fingerprints, host_trust, line_dedup, near_duplicates, page_text, secrets, token_counts,
+                          toxicity)
 from massmine.session import read_table
 
 
@@ -24,6 +27,58 @@ def toxicity_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("score") >= 0.5).cast("int").alias("predicted"), "n_passages"))
 
 
+def sentencepiece_model() -> str:
+    """The model file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents_job(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Encodes every document and decodes it again: (doc_id, ids, n_tokens, round_trip)."""
+    docs = read_table(spark, data_dir, "documents")
+    coded = encode.encode(docs, model_file or sentencepiece_model())
+    return coded.select("doc_id", "ids", "n_tokens", "round_trip")
+
+
+def token_counts_job(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+    """Counts the tokens of every document: (doc_id, n_pretokens, n_tokens)."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), model_file or sentencepiece_model())
+
+
+def secret_spans_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports secrets per document: (doc_id, n_assign, n_access, n_hex, base_sha256, spans).
+
+    ``spans`` lists all as kind:start:end, comma-joined; ``base_sha256`` is the checksum of those that patterns found.
+    """
+    found = secrets.scan_secrets(read_table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    base = F.filter("spans", lambda s: s["kind"] != "entropy")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def url_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judges the url of every page: (page_id, host, path, rule, verdict, distrust)."""
+    return host_trust.judge_urls(read_table(spark, data_dir, "pages"), host_trust.rules_table(spark))
+
+
+def edited_fingerprints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints every document and an edited form of it; see :func:`fingerprints.compare_with_edited`."""
+    return fingerprints.compare_with_edited(read_table(spark, data_dir, "documents"))
+
+
+def page_texts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracts the main text of every page: (page_id, url, text, n_chars)."""
+    return page_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletes repeated runs of lines from every document: (doc_id, text, n_runs, n_removed characters)."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_runs(docs).select(
+        "doc.doc_id", "text", "n_runs", F.coalesce(F.length("doc.text") - F.length("text"), F.lit(0)).cast("long").alias("n_removed"))
+
+
 def near_duplicate_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups near-duplicate documents: (doc_id, n_shingles, component_id, kept)."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
