@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from massmine.llm import decontaminate, near_duplicates, toxicity
+from massmine.llm import decontaminate, encode, line_dedup, near_duplicates, toxicity
+from massmine.llm.jobs import sentencepiece_model
 from massmine.session import read_table, scratch_path
 
 
@@ -19,6 +20,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).where("score < 0.5").select("doc.*")
 
 
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cuts out passages that an earlier document has; a document may be left empty."""
+    cut = line_dedup.remove_repeated_runs(docs)
+    return _count_chars(cut.select(*(F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns)))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
     kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
@@ -30,14 +37,21 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return _count_chars(decontaminate.remove_overlaps(docs, read_table(spark, sf_dir, "benchmark")))
 
 
+def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of every text, which decode to it again: (doc_id, ids, n_tokens, round_trip)."""
+    return encode.encode(docs, sentencepiece_model())
+
+
 def _count_chars(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [
     ("toxicity", drop_toxic),
+    ("line dedup", cut_repeated_passages),
     ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", drop_benchmark_passages),
+    ("sentencepiece", encode_texts),
 ]
 
 
