@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from massmine.session import cut_lineage
+
 #: Runs shorter than this are left alone: short sentences and headings recur in unrelated texts.
 MIN_CHARS = 160
 #: A piece this long is always a fingerprint, so runs of one or two pieces are found too.
@@ -65,7 +67,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     found = _fingerprints(docs)
     first = (found.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("hash", "first_id"))
-    again = found.join(first, "hash")
+    # few fingerprints are repeated; writing them out saves finding them twice
+    again = cut_lineage(found.join(first, "hash"))
     place = F.struct("version", "at", "before2", "before1", "after1", "after2")
     source = again.where("doc_id <=> first_id").groupBy("hash").agg(F.min(place).alias("s"))
     met = again.join(source, "hash").where(
