@@ -22,9 +22,9 @@ _SHORT_PIECE = 20
 _LAST = (1 << 63) - 1
 
 
-def _pieces() -> Column:
+def _pieces(text: str = "text") -> Column:
     """The text in pieces that together are the text; each ends after a line end or after a sentence and its space."""
-    return F.split("text", r"(?<=\n)|(?<=[.!?] )", -1)
+    return F.split(text, r"(?<=\n)|(?<=[.!?] )", -1)
 
 
 def _fingerprints(docs: DataFrame) -> DataFrame:
@@ -94,16 +94,17 @@ def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFra
     whole becomes empty, a null text stays null.  Rows that repeat both id and text count as one.
     """
     runs = repeated_runs(docs.select("doc_id", "text")).select(F.col("doc_id").alias("run_id"), F.col("version").alias("run_version"), "runs")
-    docs = docs.select(F.struct("*").alias("doc"), F.col("text"), F.xxhash64("text").alias("version"))
+    docs = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("version"))
     both = docs.join(runs, F.col("doc.doc_id").eqNullSafe(F.col("run_id")) & (F.col("version") == F.col("run_version")), "left")
-    pieces = _pieces()
+    # cut once, into a column of its own: inside the functions below the text would be cut for every run
+    both = both.withColumn("pieces", F.when(F.col("runs").isNotNull(), _pieces("doc.text")))
+    pieces = F.col("pieces")
     size = lambda r: F.length(F.array_join(F.slice(pieces, r["first"] + 1, r["last"] - r["first"] + 1), ""))
-    long_runs = F.filter("runs", lambda r: size(r) >= min_chars)
-    cut = both.withColumn("runs", F.when(F.col("runs").isNotNull(), long_runs))
+    cut = both.withColumn("runs", F.filter("runs", lambda r: size(r) >= min_chars))
     # what is kept lies between the end of one run and the start of the next
     start = lambda i: F.coalesce(F.get("runs", i - 1)["last"] + 1, F.lit(0))
     end = lambda i: F.coalesce(F.get("runs", i)["first"], F.size(pieces))
     kept = F.transform(F.sequence(F.lit(0), F.size("runs")),
                        lambda i: F.array_join(F.slice(pieces, start(i) + 1, end(i) - start(i)), ""))
-    text = F.when(F.size("runs") > 0, F.array_join(kept, "")).otherwise(F.col("text"))
+    text = F.when(F.size("runs") > 0, F.array_join(kept, "")).otherwise(F.col("doc.text"))
     return cut.select("doc", text.alias("text"), F.coalesce(F.size("runs"), F.lit(0)).alias("n_runs"))
