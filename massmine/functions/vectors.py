@@ -51,11 +51,13 @@ def sq_norm(a: Column) -> Column:
 def angle(a: Column, b: Column) -> Column:
     """Angle in [0, pi] between two non-zero vectors.
 
-    The cosine is u.v / sqrt(|u|^2 |v|^2); for identical vectors this is
-    exactly 1, so identical points get angle exactly 0.
+    Both are scaled to length 1; the angle is then 2 atan2(|u - v|, |u + v|),
+    which is exact near 0, so vectors on one ray have angle 0.
     """
-    cos = dot(a, b) / F.sqrt(sq_norm(a) * sq_norm(b))
-    return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cos)))
+    u, v = (F.transform(x, lambda e, n=F.sqrt(sq_norm(x)): e / n) for x in (a, b))
+    apart, along = sq_norm(F.zip_with(u, v, lambda x, y: x - y)), sq_norm(F.zip_with(u, v, lambda x, y: x + y))
+    # below this, a difference is only what scaling rounds off
+    return 2 * F.atan2(F.sqrt(F.when(apart < 1e-30, 0.0).otherwise(apart)), F.sqrt(along))
 
 
 def nearest(v: Column, centers: Column) -> Column:

@@ -114,15 +114,18 @@ def minkowski_dists(a: np.ndarray, b: np.ndarray, r: float) -> np.ndarray:
 
 
 def angles(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    dot = np.zeros((a.shape[0], b.shape[0]))
-    na = np.zeros(a.shape[0])
-    nb = np.zeros(b.shape[0])
+    """Angles between all pairs of rows, exact near 0: vectors on one ray have angle 0.
+
+    Both are scaled to length 1; the angle is then 2 atan2(|u - v|, |u + v|).
+    """
+    a, b = (x / np.sqrt((x * x).sum(axis=1, keepdims=True)) for x in (a, b))
+    apart, along = np.zeros((len(a), len(b))), np.zeros((len(a), len(b)))
     for d in range(a.shape[1]):
-        dot += a[:, d][:, None] * b[:, d][None, :]
-        na += a[:, d] * a[:, d]
-        nb += b[:, d] * b[:, d]
-    cos = dot / np.sqrt(na[:, None] * nb[None, :])
-    return np.arccos(np.clip(cos, -1.0, 1.0))
+        apart += (a[:, d][:, None] - b[:, d][None, :]) ** 2
+        along += (a[:, d][:, None] + b[:, d][None, :]) ** 2
+    # below this, a difference is only what scaling rounds off
+    apart[apart < 1e-30] = 0.0
+    return 2 * np.arctan2(np.sqrt(apart), np.sqrt(along))
 
 
 def split_sides(pdf: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame, bool]:

@@ -314,7 +314,9 @@ def kmeans_parallel(points: DataFrame, k: int, rounds: int = 5, oversample: floa
         if first is None:
             return [], None
         cands = {first["_id"]: list(first["_v"])}
-        for r in range(1, rounds + 1):
+        r = 0
+        while r < rounds or len({tuple(c) for c in cands.values()}) < k:
+            r += 1
             d2 = min_sq_dist(F.col("_v"), coords_literal(list(cands.values())))
             scored = pts.withColumn("_d2", d2)
             cost = scored.agg(F.sum("_d2")).first()[0] or 0.0

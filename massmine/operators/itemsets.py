@@ -287,46 +287,39 @@ def frequent_itemsets_sampled(baskets: DataFrame, minsup: float, eps: float, del
     return found.select("items", "size", F.col("support").alias("est_support"))
 
 
-def _subsets_masks(items: Column) -> Column:
-    """Proper non-empty subset masks 1 .. 2^size - 2 of an itemset."""
-    return F.sequence(F.lit(1), F.pow(F.lit(2), F.size(items)).cast("int") - 2)
-
-
-def _mask_pick(items: str, mask: str, keep: bool) -> Column:
-    bit = "1" if keep else "0"
-    return F.expr(f"filter({items}, (x, i) -> (shiftright({mask}, i) & 1) = {bit})")
-
-
-MAX_RULE_ITEMSET = 20
-
-
 def association_rules(itemsets: DataFrame, n: int, minconf: float) -> DataFrame:
     """All rules X -> Y (Y may hold several items) from a table of frequent itemsets.
 
-    Every non-empty proper subset X of a frequent itemset Z gives X -> Z \\ X;
-    both sides are frequent by downward closure, so their counts come from
+    Moving an item from X to Y never raises the confidence.  Consequents
+    therefore grow item by item, in order, from those that passed, and no
+    itemset is too long.  Both sides are frequent by downward closure, so their counts come from
     the same table by equi-joins.  Confidence is compared exactly as
     freq(Z) * q >= p * freq(X) for minconf = p / q.
     """
     if not 0 < minconf <= 1:
         raise ValueError("minconf must lie in (0, 1]")
     conf = exact_fraction(minconf)
-    big = itemsets.where(F.col("size") >= 2).select(
-        _guarded(F.col("items"), F.size("items") > MAX_RULE_ITEMSET,
-                 "itemset too long for rule enumeration").alias("items"),
-        F.col("freq").alias("fz"))
-    split = (big.select("items", "fz", F.explode(_subsets_masks(F.col("items"))).alias("mask"))
-             .select(_mask_pick("items", "mask", True).alias("antecedent"),
-                     _mask_pick("items", "mask", False).alias("consequent"), "fz"))
+    exact = lambda c, by: F.col(c).cast("decimal(19,0)") * F.lit(by).cast("decimal(18,0)")
     freq = itemsets.select("items", "freq")
-    joined = (split.join(freq.withColumnsRenamed({"items": "antecedent", "freq": "fx"}), "antecedent")
-              .where(F.col("fz") * F.lit(conf.denominator) >= F.lit(conf.numerator) * F.col("fx"))
-              .join(freq.withColumnsRenamed({"items": "consequent", "freq": "fy"}), "consequent"))
-    return joined.select(
-        "antecedent", "consequent",
-        (F.col("fz") / F.lit(float(n))).alias("support"),
-        (F.col("fz") / F.col("fx")).alias("confidence"),
-        ((F.col("fz") * F.lit(n)).cast("double") / (F.col("fx") * F.col("fy")).cast("double")).alias("lift"))
+    level = itemsets.where(F.col("size") >= 2).select(
+        F.col("items").alias("antecedent"), F.array().cast("array<string>").alias("consequent"), F.col("freq").alias("fz"))
+    rules = None
+    while True:
+        last = F.try_element_at("consequent", F.lit(-1))
+        moved = (level.where(F.size("antecedent") > 1)
+                 .select("*", F.explode(F.filter("antecedent", lambda x: last.isNull() | (x > last))).alias("item"))
+                 .select(F.array_remove("antecedent", F.col("item")).alias("antecedent"),
+                         F.concat("consequent", F.array("item")).alias("consequent"), "fz"))
+        level = cut_lineage(moved.join(freq.withColumnsRenamed({"items": "antecedent", "freq": "fx"}), "antecedent")
+                            .where(exact("fz", conf.denominator) >= exact("fx", conf.numerator)))
+        rules = level if rules is None else rules.unionByName(level)
+        if level.isEmpty():
+            break
+        level = level.drop("fx")
+    fz, fx, fy = (F.col(c).cast("double") for c in ("fz", "fx", "fy"))
+    return rules.join(freq.withColumnsRenamed({"items": "consequent", "freq": "fy"}), "consequent").select(
+        "antecedent", "consequent", (fz / F.lit(float(n))).alias("support"), (fz / fx).alias("confidence"),
+        (fz * F.lit(float(n)) / (fx * fy)).alias("lift"))
 
 
 def closed_itemsets(itemsets: DataFrame) -> DataFrame:
@@ -361,14 +354,20 @@ def itemset_closure(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
 
 
 def expand_closed(closed: DataFrame, n: int) -> DataFrame:
-    """All frequent itemsets from the closed ones: each subset takes the largest freq."""
-    big = closed.select(_guarded(F.col("items"), F.size("items") > MAX_RULE_ITEMSET,
-                                 "itemset too long to expand").alias("items"), "freq")
-    subs = (big.select("items", "freq",
-                       F.explode(F.sequence(F.lit(1), F.pow(F.lit(2), F.size("items")).cast("int") - 1))
-                       .alias("mask"))
-            .select(_mask_pick("items", "mask", True).alias("items"), "freq"))
-    return with_support(subs.groupBy("items").agg(F.max("freq").alias("freq")), n)
+    """All frequent itemsets from the closed ones: each subset takes the largest freq.
+
+    Works from the longest itemsets down, one item shorter at a time, so equal
+    subsets are merged before they are taken apart further.
+    """
+    closed = closed.select(F.col("items"), F.col("freq"))
+    longest = closed.agg(F.max(F.size("items"))).first()[0] or 0
+    found, level = None, closed.where(F.size("items") == longest)
+    for size in range(longest, 0, -1):
+        level = cut_lineage(level.groupBy("items").agg(F.max("freq").alias("freq")))
+        found = level if found is None else found.unionByName(level)
+        shorter = level.select(F.explode(_drop_one(F.col("items"))).alias("items"), "freq")
+        level = shorter.unionByName(closed.where(F.size("items") == size - 1))
+    return with_support(closed if found is None else found, n)
 
 
 def top_k_itemsets(baskets: DataFrame, k: int, n: int | None = None) -> DataFrame:

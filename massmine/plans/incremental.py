@@ -4,8 +4,8 @@ Each batch takes the lines loaded up to a cut-off that are not yet recorded
 as processed (late lines are picked up by whichever batch first sees them),
 counts them, and merges the counts into the stored table.  The new counts
 and the batch's line ids are written as a new version, and only then is the
-version committed; a restart reads the last committed version and skips the
-batches it already holds, so no line is counted twice.
+version committed.  A restart, or a later load, reads the last committed version
+and counts the lines it has not seen, so no line is missed or counted twice.
 """
 
 from __future__ import annotations
@@ -37,13 +37,11 @@ def merge_word_counts(spark: SparkSession, lines: DataFrame, state_root: str,
     after that many new batches, as a stop would.
     """
     state = CommittedState(spark, state_root)
-    version, done = state.last()
+    version, _ = state.last()
     names = [c.isoformat() for c in cutoffs] + ["rest"]
     limits = list(cutoffs) + [None]
     ran = 0
     for name, limit in zip(names, limits):
-        if name in done:
-            continue
         if stop_after is not None and ran >= stop_after:
             break
         batch = lines.select("line_id", "text", "loaded_at")
@@ -52,6 +50,8 @@ def merge_word_counts(spark: SparkSession, lines: DataFrame, state_root: str,
         if version >= 0:
             seen = spark.read.parquet(*[state.path(v, "lines") for v in range(version + 1)])
             batch = batch.join(seen, "line_id", "left_anti")
+        if batch.isEmpty():
+            continue
         batch = batch.dropDuplicates(["line_id"])
         new_ids = batch.select("line_id")
         new_counts = _batch_counts(batch)

@@ -41,7 +41,7 @@ def center_costs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.center_costs(points_of(spark, data_dir), centers_of(spark, data_dir))
 
 
-def centroids_job(spark: SparkSession, data_dir: str, center_set: int | None = None) -> DataFrame:
+def centroids_job(spark: SparkSession, data_dir: str, center_set: int = CENTER_SET) -> DataFrame:
     lab = E.labelled_points(points_of(spark, data_dir), read_table(spark, data_dir, "assignments"), center_set)
     return C.centroids(lab, ["center_set", "cluster"])
 
@@ -52,6 +52,12 @@ def farthest_first_job(spark: SparkSession, data_dir: str, dataset: str = DATASE
     return picks.select("step", "point_id", "gap")
 
 
+def max_sum_traversal_job(spark: SparkSession, data_dir: str, dataset: str = "plane", k: int = 10) -> DataFrame:
+    """Spread-out points: each pick has the largest sum of distances to those before it."""
+    picks = C.traverse(points_of(spark, data_dir, dataset), k, rule="sum")
+    return picks.select("step", "point_id", F.col("gap").alias("sum_dist"))
+
+
 def kcenter_coreset_job(spark: SparkSession, data_dir: str, dataset: str = DATASET, k: int = 10,
                         blocks: int | None = None, k_local: int | None = None,
                         out_root: str | None = None) -> DataFrame:
@@ -213,12 +219,12 @@ def labelled(spark: SparkSession, data_dir: str, center_set: int | None) -> Data
     return E.labelled_points(points_of(spark, data_dir), read_table(spark, data_dir, "assignments"), center_set)
 
 
-def cohesion_separation_job(spark: SparkSession, data_dir: str, center_set: int | None = None) -> DataFrame:
+def cohesion_separation_job(spark: SparkSession, data_dir: str, center_set: int = CENTER_SET) -> DataFrame:
     return E.cohesion_separation(labelled(spark, data_dir, center_set))
 
 
 def cohesion_separation_sampled_job(spark: SparkSession, data_dir: str, fraction: float = 0.5,
-                                    seed: int = 42, center_set: int | None = None) -> DataFrame:
+                                    seed: int = 42, center_set: int = CENTER_SET) -> DataFrame:
     return E.cohesion_separation_sampled(labelled(spark, data_dir, center_set), fraction, seed)
 
 
@@ -235,22 +241,19 @@ def silhouette_sampled_job(spark: SparkSession, data_dir: str, center_set: int =
     return E.silhouette_sampled(labelled(spark, data_dir, center_set), m, seed).drop("center_set")
 
 
-def cluster_entropy_job(spark: SparkSession, data_dir: str, center_set: int | None = None) -> DataFrame:
+def cluster_entropy_job(spark: SparkSession, data_dir: str, center_set: int = CENTER_SET) -> DataFrame:
     return E.cluster_entropy(labelled(spark, data_dir, center_set))
 
 
-def class_entropy_job(spark: SparkSession, data_dir: str, center_set: int | None = None) -> DataFrame:
+def class_entropy_job(spark: SparkSession, data_dir: str, center_set: int = CENTER_SET) -> DataFrame:
     return E.class_entropy(labelled(spark, data_dir, center_set))
 
 
-def hopkins_statistic_job(spark: SparkSession, data_dir: str, t: int | None = None, seed: int = 42) -> DataFrame:
-    pts = points_of(spark, data_dir).select("dataset", "point_id", "coords")
-    names = sorted(r["dataset"] for r in pts.select("dataset").distinct().collect())
-    rows = []
-    for name in names:
-        tt, h = E.hopkins(cut_lineage(pts.where(F.col("dataset") == name)), t, seed)
-        rows.append((name, tt, h))
-    return spark.createDataFrame(rows, "dataset string, t int, hopkins double")
+def hopkins_statistic_job(spark: SparkSession, data_dir: str, dataset: str = DATASET, t: int | None = None,
+                          seed: int = 42) -> DataFrame:
+    """How clustered one dataset is: one row (dataset, t, hopkins)."""
+    probes, h = E.hopkins(cut_lineage(points_of(spark, data_dir, dataset).select("point_id", "coords")), t, seed)
+    return spark.createDataFrame([(dataset, probes, h)], "dataset string, t int, hopkins double")
 
 
 def clustering_quality_report_job(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
@@ -259,7 +262,7 @@ def clustering_quality_report_job(spark: SparkSession, data_dir: str, out_root:
     path = out_root or scratch_path(spark, "quality_report")
     report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("center_set").parquet(path)
-    return spark.read.parquet(path).select("center_set", "n_points", "n_clusters", "sse", "cohesion",
+    return spark.read.parquet(path).select(F.col("center_set").cast("long").alias("center_set"), "n_points", "n_clusters", "sse", "cohesion",
                                            "separation", "mean_silhouette", "weighted_entropy")
 
 
@@ -271,9 +274,10 @@ def _sqd(a: str, b: str) -> str:
     return f"list_sum(list_transform(list_zip({a}, {b}), lambda x: (x[1] - x[2]) * (x[1] - x[2])))"
 
 
-_LABELLED = """
+_LABELLED = f"""
 l AS (SELECT a.center_set, a.point_id, a.cluster, p.coords, p.classes
-      FROM (SELECT DISTINCT center_set, point_id, cluster FROM assignments) a JOIN points p USING (point_id))"""
+      FROM (SELECT DISTINCT center_set, point_id, cluster FROM assignments) a JOIN points p USING (point_id)
+      WHERE center_set = {CENTER_SET})"""
 
 ASSIGN_CLUSTERS_SQL = f"""
 WITH c AS (SELECT DISTINCT center_idx, dataset, coords FROM centers WHERE center_set = {CENTER_SET}),

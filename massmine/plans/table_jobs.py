@@ -123,6 +123,15 @@ def item_frequency(lines: DataFrame) -> DataFrame:
         F.sum("q").cast("long").alias("qty_sum"))
 
 
+def category_count_job(spark: SparkSession, data_dir: str, table: str = "observations", column: str = "series") -> DataFrame:
+    """Rows per value of a column; null is a value of its own.  Counts are summed before they are shuffled."""
+    rows = read_table(spark, data_dir, table).select(F.col(column).cast("string").alias("category"))
+    return rows.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+
+
+CATEGORY_COUNT_SQL = "SELECT series::VARCHAR AS category, count(*)::BIGINT AS n FROM observations GROUP BY series"
+
+
 def item_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_frequency(read_table(spark, data_dir, "basket_lines"))
 
