@@ -2,7 +2,7 @@
 
 Only DataFrame functions are used.  Trust flows from hosts that rules allow, along the links, as in personalised PageRank;
 distrust flows from hosts that rules block, against the links: who links to a blocked host is suspect.
-A host is also linked with its parent domain, both ways.
+A host is also linked with its parent domain, both ways, but not with a top-level domain.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     links = links.where("src <> '' and src <> dst").groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
     hosts = pages.select("host").union(links.select("dst")).where("host <> ''").distinct()
     steps = (hosts.select(F.explode(_parents(F.col("host"))).alias("src")).distinct()
-             .withColumn("dst", F.expr("substring(src, instr(src, '.') + 1)")).where("instr(src, '.') > 0")
+             .withColumn("dst", F.expr("substring(src, instr(src, '.') + 1)")).where("instr(dst, '.') > 0")
              .withColumn("n", F.lit(1).cast("long")))
     both = links.union(steps).union(steps.select("dst", "src", "n"))
     return both.groupBy("src", "dst").agg(F.sum("n").alias("n"))

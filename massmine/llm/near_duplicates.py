@@ -22,10 +22,10 @@ from massmine.llm.arrays import constants, find_words, folded_values, hash_words
 from massmine.operators.graph import connected_components
 from massmine.session import cut_lineage
 
-ORDERS = 12
-NEIGHBOURS = 2
-HUBS = 2
-MIN_EQUAL = 3
+ORDERS = 16
+NEIGHBOURS = 6
+HUBS = 4
+MIN_EQUAL = 5
 FILTER_BITS = 1 << 23
 
 _IN_WORD = np.ones(256, bool)
