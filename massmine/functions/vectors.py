@@ -54,7 +54,11 @@ def angle(a: Column, b: Column) -> Column:
     Both are scaled to length 1; the angle is then 2 atan2(|u - v|, |u + v|),
     which is exact near 0, so vectors on one ray have angle 0.
     """
-    u, v = (F.transform(x, lambda e, n=F.sqrt(sq_norm(x)): e / n) for x in (a, b))
+    def scaled(x: Column) -> Column:
+        length = F.sqrt(sq_norm(x))
+        return F.transform(x, lambda e: e / length)
+
+    u, v = scaled(a), scaled(b)
     apart, along = sq_norm(F.zip_with(u, v, lambda x, y: x - y)), sq_norm(F.zip_with(u, v, lambda x, y: x + y))
     # below this, a difference is only what scaling rounds off
     return 2 * F.atan2(F.sqrt(F.when(apart < 1e-30, 0.0).otherwise(apart)), F.sqrt(along))
