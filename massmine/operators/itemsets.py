@@ -131,6 +131,12 @@ def _drop_one(items: Column) -> Column:
     ).alias("subs")
 
 
+def _item_pairs(df: DataFrame, items: str, keep: list[str]) -> DataFrame:
+    """(keep..., a, b): every pair of a row's sorted items, a before b, made one by one."""
+    first = df.select(*keep, items, F.posexplode(items).alias("_at", "a"))
+    return first.select(*keep, "a", F.explode(F.slice(items, F.col("_at") + 2, F.size(items))).alias("b"))
+
+
 def apriori(baskets: DataFrame, minsup: float, max_len: int | None = None,
             group: str | None = None, n: int | None = None) -> DataFrame:
     """Level-wise mining: candidates of size k+1 come only from frequent k-itemsets.
@@ -158,11 +164,16 @@ def apriori(baskets: DataFrame, minsup: float, max_len: int | None = None,
     # Baskets keep only items that are frequent on their own.
     singles = level.select(*gcols, F.col("items")[0].alias("item"), F.col("freq").alias("ifreq"))
     kept = (exploded.join(singles, gcols + ["item"])
-            .groupBy(*gcols, "tid").agg(F.array_sort(F.collect_list("item")).alias("basket"),
-                                        F.collect_list(F.struct("item", "ifreq")).alias("_f")))
+            .groupBy(*gcols, "tid").agg(F.array_sort(F.collect_list("item")).alias("basket")))
     kept = cut_lineage(kept.where(F.size("basket") >= 2))
     result = [level]
-    k = 1
+    if max_len is None or max_len > 1:
+        # Only pairs that stand together in a basket can be frequent, so they are counted as they occur.
+        level = cut_lineage(_item_pairs(kept, "basket", gcols)
+                            .groupBy(*gcols, F.array("a", "b").alias("items")).agg(F.count(F.lit(1)).alias("freq"))
+                            .where(F.col("freq") >= need))
+        result.append(level)
+    k = 2
     while max_len is None or k < max_len:
         prev = level.select(*gcols, "items")
         a = prev.select(*gcols, F.slice("items", 1, k - 1).alias("prefix"),
@@ -171,17 +182,17 @@ def apriori(baskets: DataFrame, minsup: float, max_len: int | None = None,
                         F.element_at("items", -1).alias("lb"))
         cand = (a.join(b, gcols + ["prefix"]).where(F.col("la") < F.col("lb"))
                 .select(*gcols, F.concat("prefix", F.array("la", "lb")).alias("items")))
-        if k >= 2:
-            subs = cand.select(*gcols, "items", F.explode(_drop_one(F.col("items"))).alias("sub"))
-            bad = (subs.join(prev.withColumnRenamed("items", "sub"), gcols + ["sub"], "left_anti")
-                   .select(*gcols, "items").distinct())
-            cand = cand.join(bad, gcols + ["items"], "left_anti")
-        cand = cut_lineage(cand)
+        subs = cand.select(*gcols, "items", F.explode(_drop_one(F.col("items"))).alias("sub"))
+        bad = (subs.join(prev.withColumnRenamed("items", "sub"), gcols + ["sub"], "left_anti")
+               .select(*gcols, "items").distinct())
+        cand = cut_lineage(cand.join(bad, gcols + ["items"], "left_anti"))
         if cand.isEmpty():
             break
-        # Count: join each basket to the candidates keyed by their first item.
+        # Count: baskets meet the candidates on their rarest item.
         ex = kept.select(*gcols, "tid", "basket", F.explode("basket").alias("key"))
-        keyed = cand.withColumn("key", F.col("items")[0])
+        keyed = (cand.select(*gcols, "items", F.explode("items").alias("item")).join(singles, gcols + ["item"])
+                 .groupBy(*gcols, "items").agg(F.min(F.struct("ifreq", "item")).alias("rarest"))
+                 .select(*gcols, "items", F.col("rarest.item").alias("key")))
         level = (ex.join(keyed, gcols + ["key"])
                  .where(F.size(F.array_except("items", "basket")) == 0)
                  .groupBy(*gcols, "items").agg(F.count(F.lit(1)).alias("freq"))
@@ -213,26 +224,15 @@ def frequent_pairs(baskets: DataFrame, minsup: float, buckets: int = 1_000_003,
     c = min_count(minsup, n)
     frequent_items = item_counts(baskets).where(F.col("freq") >= c).select("item")
 
-    def pairs(df: DataFrame) -> DataFrame:
-        items = F.col("items")
-        size = F.size(items)
-        gen = F.when(size >= 2, F.flatten(F.transform(
-            F.sequence(F.lit(0), size - 2),
-            lambda i: F.transform(F.sequence(i + 1, size - 1),
-                                  lambda j: F.struct(F.element_at(items, i + 1).alias("a"),
-                                                     F.element_at(items, j + 1).alias("b"))))))
-        return df.select("tid", F.explode(gen).alias("p")).select("tid", "p.a", "p.b")
-
-    all_pairs = pairs(baskets)
-    hashed = all_pairs.withColumn("bucket", bucket(F.struct("a", "b"), buckets, salt=17))
-    hot_buckets = (hashed.groupBy("bucket").agg(F.count(F.lit(1)).alias("nb"))
+    own_bucket = bucket(F.struct("a", "b"), buckets, salt=17).alias("bucket")
+    hot_buckets = (_item_pairs(baskets, "items", []).groupBy(own_bucket).agg(F.count(F.lit(1)).alias("nb"))
                    .where(F.col("nb") >= c).select("bucket"))
     pruned = (baskets.select("tid", F.explode("items").alias("item"))
               .join(frequent_items, "item", "left_semi")
               .groupBy("tid").agg(F.array_sort(F.collect_list("item")).alias("items")))
-    cand = (pairs(pruned).withColumn("bucket", bucket(F.struct("a", "b"), buckets, salt=17))
-            .join(hot_buckets, "bucket", "left_semi"))
-    return (cand.groupBy("a", "b").agg(F.count(F.lit(1)).alias("freq"))
+    # Counted before they meet the buckets, so a common pair is one row by then.
+    counted = _item_pairs(pruned, "items", []).groupBy("a", "b").agg(F.count(F.lit(1)).alias("freq"))
+    return (counted.select("*", own_bucket).join(hot_buckets, "bucket", "left_semi")
             .where(F.col("freq") >= c)
             .select(F.col("a").alias("item_a"), F.col("b").alias("item_b"),
                     F.col("freq").cast("long").alias("freq"),
@@ -374,7 +374,9 @@ def top_k_itemsets(baskets: DataFrame, k: int, n: int | None = None) -> DataFram
     """Itemsets whose freq is at least the k-th highest freq of all itemsets.
 
     Every single item is an itemset, so the k-th highest item count t is a
-    lower bound for that cut-off; one mining run at count t finds it.
+    lower bound for that cut-off; one mining run at count t finds it.  With
+    fewer than k items the run starts at the rarest item's count, which is
+    halved until there are k itemsets.
     """
     if k < 1:
         raise ValueError("k must be >= 1")
@@ -384,8 +386,12 @@ def top_k_itemsets(baskets: DataFrame, k: int, n: int | None = None) -> DataFram
         F.min("freq").alias("t"), F.count(F.lit(1)).alias("m")).first()
     if not top["m"]:
         return baskets.sparkSession.createDataFrame([], ITEMSET_SCHEMA)
-    t = 1 if top["m"] < k else top["t"]
-    mined = cut_lineage(frequent_itemsets(baskets, 1.0, n=n, count=t))
+    t = top["t"]
+    while True:
+        mined = cut_lineage(frequent_itemsets(baskets, 1.0, n=n, count=t))
+        if t == 1 or mined.count() >= k:
+            break
+        t = max(1, t // 2)
     fk = mined.orderBy(F.col("freq").desc()).limit(k).agg(F.min("freq")).first()[0]
     return mined.where(F.col("freq") >= fk)
 
