@@ -15,15 +15,20 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from massmine.functions.random import bucket, uniform
-from massmine.functions.vectors import (centers_literal, coords_literal, l2_dist, min_sq_dist,
-                                        nearest, sq_dist)
+from massmine.functions.vectors import centers_literal, coords_literal, l2_dist, min_sq_dist, nearest
+from massmine.operators.blocks import matrix, sq_dists
+from massmine.session import cut_lineage
 
 MAX_BROADCAST_CENTERS = 200_000
+#: A group of at most so many coordinates (80 MB) is traversed inside one task.
+MAX_TASK_NUMBERS = 10_000_000
 
 
 def check_width(points: DataFrame, coords: str = "coords") -> int:
@@ -192,6 +197,45 @@ def traverse(points: DataFrame, k: int, group_cols: list[str] | None = None, rul
     return out if user_groups else out.drop("_g0")
 
 
+def _farthest_first(ids: np.ndarray, x: np.ndarray, k: int) -> tuple[list[int], list[float]]:
+    """Row numbers of the picks and their gaps, starting at row 0; ties go to the first row."""
+    near = np.full(len(x), np.inf)
+    rows, gaps = [0], [np.nan]
+    while len(rows) < k:
+        near = np.minimum(near, sq_dists(x, x[rows[-1]][None])[:, 0])
+        near[ids == ids[rows[-1]]] = -1.0
+        best = int(np.argmax(near))
+        if near[best] < 0:
+            break
+        rows.append(best)
+        gaps.append(math.sqrt(near[best]))
+    return rows, gaps
+
+
+def traverse_blocks(points: DataFrame, k: int, group_cols: list[str], id_col: str = "point_id",
+                    coords: str = "coords") -> DataFrame:
+    """Farthest-first in every group, with the picks of :func:`traverse` but in a single Spark job.
+
+    Each group is one task that keeps the distances to the nearest pick.  If a
+    group holds more than ``MAX_TASK_NUMBERS`` coordinates, ``traverse`` does the
+    work, one distributed job per pick.
+    """
+    sizes = points.groupBy(*group_cols).agg(F.sum(F.size(coords)).alias("n"))
+    if (sizes.agg(F.max("n")).first()[0] or 0) > MAX_TASK_NUMBERS:
+        return traverse(points, k, group_cols, id_col=id_col, coords=coords)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(id_col, kind="stable")
+        rows, gaps = _farthest_first(pdf[id_col].to_numpy(), matrix(pdf[coords]), k)
+        return pdf.iloc[rows].assign(step=np.arange(1, len(rows) + 1, dtype=np.int32), gap=gaps)[names]
+
+    pts = points.select(*group_cols, id_col, F.col(coords).cast("array<double>").alias(coords))
+    names = [*group_cols, "step", id_col, "gap", coords]
+    schema = T.StructType([*(pts.schema[c] for c in group_cols), T.StructField("step", T.IntegerType()), pts.schema[id_col],
+                           T.StructField("gap", T.DoubleType()), pts.schema[coords]])
+    return pts.groupBy(*group_cols).applyInPandas(run, schema)
+
+
 def kmeans_pp(points: DataFrame, k: int, seed: int = 42, weight_power: int = 2,
               weight: str | None = None, id_col: str = "point_id", coords: str = "coords") -> DataFrame:
     """k-means++ seeding: (step, id, coords).
@@ -363,15 +407,27 @@ def kcenter_coreset(points: DataFrame, k: int, blocks: int | None = None, k_loca
     if blocks is None:
         blocks = max(1, int(round(math.sqrt(n / k)))) if n else 1
     blocked = points.select(id_col, coords).withColumn("block", bucket(F.col(id_col), blocks, salt=5))
-    core = traverse(blocked, k_local, ["block"], id_col=id_col, coords=coords)
-    centres = traverse(core.select(id_col, coords), k, id_col=id_col, coords=coords).orderBy("step").collect()
-    rows = [(r["step"], list(r[coords])) for r in centres]
-    ids = {r["step"]: r[id_col] for r in centres}
-    m = nearest(F.col(coords), centers_literal(rows))
-    id_map = F.create_map(*[x for s, i in ids.items() for x in (F.lit(s), F.lit(i))])
-    assigned = points.select(id_col, m.alias("m")).select(
-        id_col, F.element_at(id_map, F.col("m.idx").cast("int")).alias("center_id"), F.sqrt("m.d2").alias("dist"))
-    return assigned, traverse_to_df(centres, points.sparkSession, id_col), core
+    core = cut_lineage(traverse_blocks(blocked, k_local, ["block"], id_col, coords))
+    every = core.select(F.lit(0).alias("_all"), id_col, coords)
+    centres = traverse_blocks(every, k, ["_all"], id_col, coords).orderBy("step").collect()
+    return (_assign_to_picks(points, [(r[id_col], r[coords]) for r in centres], id_col, coords),
+            traverse_to_df(centres, points.sparkSession, id_col), core)
+
+
+def _assign_to_picks(points: DataFrame, picks: list[tuple[int, list[float]]], id_col: str, coords: str) -> DataFrame:
+    """(id, center_id, dist) of the nearest of k picked points; ties go to the one picked first."""
+    ids, x = np.array([i for i, _ in picks]), np.array([c for _, c in picks], float)
+
+    def run(batches):
+        for pdf in batches:
+            for at in range(0, len(pdf), 1000):
+                part = pdf.iloc[at:at + 1000]
+                d2 = sq_dists(matrix(part[coords]), x)
+                near = d2.argmin(axis=1)
+                yield pd.DataFrame({id_col: part[id_col], "center_id": ids[near], "dist": np.sqrt(d2[np.arange(len(part)), near])})
+
+    id_type = points.schema[id_col].dataType.simpleString()
+    return points.select(id_col, coords).mapInPandas(run, f"{id_col} {id_type}, center_id {id_type}, dist double")
 
 
 def traverse_to_df(rows, spark: SparkSession, id_col: str) -> DataFrame:
@@ -438,7 +494,3 @@ def choose_k(points: DataFrame, method: str = "farthest", min_gain: float = 0.1,
             chosen = kk
             break
     return [(kk, cache[kk], kk == chosen) for kk in sorted(cache)]
-
-
-def dist_to(col: Column, center: list[float]) -> Column:
-    return F.sqrt(sq_dist(col, F.array(*[F.lit(float(x)) for x in center])))

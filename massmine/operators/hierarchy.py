@@ -16,8 +16,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from massmine.functions.vectors import sq_dist
 from massmine.operators import blocks as B
-from massmine.operators.centers import kcenter_coreset
+from massmine.operators.centers import centroids, kcenter_coreset
 from massmine.operators.graph import boruvka_forest, connected_components
 from massmine.session import cut_lineage
 
@@ -96,48 +97,31 @@ def single_linkage(points: DataFrame, k: int | None = None, t: float | None = No
     return out, steps
 
 
-def _micro_summaries(labelled: DataFrame, linkage: str, cap: int = B.DEFAULT_CAP) -> DataFrame:
-    rows, keys = B.self_pairs(labelled.select("point_id", "micro", "coords"), "point_id", [], cap)
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        a, b, same = B.split_sides(pdf)
-        ii, jj = B.pair_index(len(a), len(b), same)
-        empty = pd.DataFrame({"ma": pd.Series([], dtype="int64"), "mb": pd.Series([], dtype="int64"),
-                              "mx": pd.Series([], dtype="float64"), "s": pd.Series([], dtype="float64"),
-                              "c": pd.Series([], dtype="int64")})
-        if len(ii) == 0:
-            return empty
-        d = np.sqrt(B.sq_dists(B.matrix(a["coords"]), B.matrix(b["coords"]))[ii, jj])
-        ma, mb = a["micro"].to_numpy()[ii], b["micro"].to_numpy()[jj]
-        keep = ma != mb
-        if not keep.any():
-            return empty
-        lo, hi = np.minimum(ma, mb)[keep], np.maximum(ma, mb)[keep]
-        f = pd.DataFrame({"ma": lo, "mb": hi, "d": d[keep]})
-        g = f.groupby(["ma", "mb"])["d"].agg(["max", "sum", "count"]).reset_index()
-        return pd.DataFrame({"ma": g["ma"], "mb": g["mb"], "mx": g["max"], "s": g["sum"],
-                             "c": g["count"].astype("int64")})
-
-    part = rows.groupBy(*keys).applyInPandas(kernel, "ma long, mb long, mx double, s double, c long")
-    return part.groupBy("ma", "mb").agg(F.max("mx").alias("mx"), F.sum("s").alias("s"), F.sum("c").alias("c"))
+def _micro_summaries(labelled: DataFrame) -> DataFrame:
+    """Per micro-cluster: n_points, centroid, radius, and the mean squared distance to the centroid (spread)."""
+    means = centroids(labelled, ["micro"])
+    d2 = sq_dist(F.col("coords"), F.col("centroid"))
+    around = labelled.join(means, "micro").groupBy("micro").agg(F.sqrt(F.max(d2)).alias("radius"), F.avg(d2).alias("spread"))
+    return means.join(around, "micro")
 
 
 def merge_micro(pdf: pd.DataFrame, linkage: str, k: int | None, t: float | None) -> pd.DataFrame:
-    """Agglomerates micro-clusters on their summary matrix (Lance-Williams updates)."""
-    sizes = pdf[pdf["kind"] == 0]
-    pairs = pdf[pdf["kind"] == 1]
-    ids = np.sort(sizes["ma"].to_numpy())
-    pos = {v: i for i, v in enumerate(ids)}
-    m = len(ids)
-    n = np.zeros(m)
-    n[[pos[v] for v in sizes["ma"]]] = sizes["c"].to_numpy()
-    d = np.full((m, m), np.inf)
-    ia = np.array([pos[v] for v in pairs["ma"]], dtype=int)
-    ib = np.array([pos[v] for v in pairs["mb"]], dtype=int)
-    vals = pairs["mx"].to_numpy() if linkage == "complete" else (pairs["s"] / pairs["c"]).to_numpy()
-    if len(ia):
-        d[ia, ib] = vals
-        d[ib, ia] = vals
+    """Agglomerates micro-clusters on the distances between their summaries (Lance-Williams updates).
+
+    Complete linkage adds both radii to the distance of the centroids, which no
+    two members exceed.  Average linkage takes the root mean square of the
+    members' distances.  Both are the plain distance between single points.
+    """
+    pdf = pdf.sort_values("micro")
+    ids, n, m = pdf["micro"].to_numpy(), pdf["n_points"].to_numpy(float), len(pdf)
+    x = B.matrix(pdf["centroid"])
+    if linkage == "complete":
+        radius = pdf["radius"].to_numpy()
+        d = np.sqrt(B.sq_dists(x, x)) + (radius[:, None] + radius)
+    else:
+        spread = pdf["spread"].to_numpy()
+        d = np.sqrt(B.sq_dists(x, x) + (spread[:, None] + spread))
+    np.fill_diagonal(d, np.inf)
     label = np.arange(m)
     alive = m
     while alive > 1:
@@ -168,10 +152,9 @@ def agglomerative(points: DataFrame, linkage: str = "complete", k: int | None =
     """Complete or average linkage over at most m micro-clusters: (point_id, cluster_id).
 
     With m >= n every point is its own micro-cluster and the result is exact.
-    Otherwise the micro-clusters come from k-center on block coresets.  The
-    summary between micro-clusters (largest, or sum and count of, member
-    distances) is built by the block-pair kernel; the merge runs on that
-    m x m summary in one task, bounded by m.
+    Otherwise the micro-clusters come from k-center on block coresets, and each
+    is summed up by its size, centroid and radius.  The merge runs on at most m
+    such rows in one task.
     """
     if linkage not in ("complete", "average"):
         raise ValueError("linkage must be 'complete' or 'average'")
@@ -185,12 +168,7 @@ def agglomerative(points: DataFrame, linkage: str = "complete", k: int | None =
         assigned, _, _ = kcenter_coreset(pts, m)
         lab = pts.join(assigned.select("point_id", F.col("center_id").alias("micro")), "point_id")
     lab = cut_lineage(lab)
-    summary = _micro_summaries(lab, linkage)
-    sizes = lab.groupBy(F.col("micro").alias("ma")).agg(F.count(F.lit(1)).alias("c"))
-    both = (sizes.select(F.lit(0).alias("kind"), "ma", F.lit(None).cast("long").alias("mb"),
-                         F.lit(None).cast("double").alias("mx"), F.lit(None).cast("double").alias("s"), "c")
-            .unionByName(summary.select(F.lit(1).alias("kind"), "ma", "mb", "mx", "s", "c")))
-    merged = both.withColumn("_one", F.lit(0)).groupBy("_one").applyInPandas(
+    merged = _micro_summaries(lab).withColumn("_one", F.lit(0)).groupBy("_one").applyInPandas(
         lambda pdf: merge_micro(pdf, linkage, k, t), "micro long, final long")
     final = lab.join(merged, "micro")
     lowest = final.groupBy("final").agg(F.min("point_id").alias("cluster_id"))
@@ -202,9 +180,6 @@ def divisive(points: DataFrame, k: int, seed: int = 42) -> DataFrame:
     from pyspark.ml.clustering import BisectingKMeans
     from pyspark.ml.functions import array_to_vector
 
-    from massmine.functions.vectors import sq_dist
-    from massmine.operators.centers import centroids
-
     if k < 1:
         raise ValueError("k must be >= 1")
     data = points.select("point_id", "coords", array_to_vector("coords").alias("features"))
