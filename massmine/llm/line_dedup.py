@@ -1,10 +1,10 @@
-"""Repeated lines and passages, found by winnowing over line hashes; DataFrame functions only.
+"""Repeated passages, found by the hashes of all shortest long-enough stretches of pieces; DataFrame functions only.
 
-A text is cut at line ends and sentence ends, and every piece is hashed.  Of each window of
-neighbouring pieces the smallest hash is kept, so two texts that share a
-stretch of pieces as long as the window share a fingerprint.  Each fingerprint
-meets only the first place that has it, however often it occurs.  From there the match is
-extended both ways, piece by piece, as far as the next fingerprint can be.
+A text is cut at line ends and sentence ends.  A stretch is a run of neighbouring
+pieces with just enough characters: from every piece the shortest one that starts
+there, and the shortest one that ends there.  Every passage of that many characters
+is the union of the stretches inside it, so a passage has an earlier copy exactly
+where its stretches have one, whatever else surrounds their lines elsewhere.
 """
 
 from __future__ import annotations
@@ -16,95 +16,86 @@ from massmine.session import cut_lineage
 
 #: Runs shorter than this are left alone: short sentences and headings recur in unrelated texts.
 MIN_CHARS = 160
-#: A piece this long is always a fingerprint, so runs of one or two pieces are found too.
-LONG_PIECE = 80
-_SHORT_PIECE = 20
-_LAST = (1 << 63) - 1
 
 
 def _pieces(text: str = "text") -> Column:
-    """The text in pieces that together are the text; each ends after a line end or after a sentence and its space."""
-    return F.split(text, r"(?<=\n)|(?<=[.!?] )", -1)
-
-
-def _fingerprints(docs: DataFrame) -> DataFrame:
-    """(doc_id, version, at, hash, before2, before1, after1, after2) of the selected pieces.
-
-    Windows hold three pieces, so between two fingerprints lie at most two others.
-    """
-    hashed = docs.select(
-        "doc_id", F.xxhash64("text").alias("version"),
-        F.transform(_pieces(), lambda x: F.struct(F.xxhash64(F.btrim(x, F.lit(" \t\r\n"))).alias("hash"), F.length(x).alias("size"))).alias("p"))
-
-    def order(i: Column) -> Column:
-        # short pieces say little, so they are fingerprints only among themselves
-        piece = F.get("p", i)
-        value = F.shiftrightunsigned(piece["hash"], 2)
-        return F.coalesce(F.when(piece["size"] < _SHORT_PIECE, value + F.lit(1 << 62)).otherwise(value), F.lit(_LAST))
-
-    ranked = hashed.withColumn("o", F.transform("p", lambda x, i: order(i)))
-
-    def near(name: str, i: Column, step: int) -> Column:
-        return F.get(name, i + step)
-
-    def chosen(x: Column, i: Column) -> Column:
-        own = F.get("o", i)
-        b2, b1, a1, a2 = (F.coalesce(near("o", i, s), F.lit(_LAST)) for s in (-2, -1, 1, 2))
-        least = ((own <= b1) & (own <= b2)) | ((own <= b1) & (own <= a1)) | ((own <= a1) & (own <= a2))
-        return F.when(least | (x["size"] >= LONG_PIECE), F.struct(
-            i.alias("at"), x["hash"].alias("hash"), *(near("p", i, s)["hash"].alias(n) for s, n in
-                                                      ((-2, "before2"), (-1, "before1"), (1, "after1"), (2, "after2")))))
-
-    return (ranked.select("doc_id", "version", F.explode(F.filter(F.transform("p", chosen), lambda x: x.isNotNull())).alias("f"))
-            .select("doc_id", "version", "f.*"))
-
-
-def repeated_runs(docs: DataFrame) -> DataFrame:
+    """The text in pieces that together are the text; each ends after line ends or after a sentence and its space."""
+    return F.split(text, r"(?<=\n)(?=[^\r\n])|(?<=[.!?] )", -1)
+
+
+def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
+    """(doc_id, version, first, last, hash) of the shortest stretches of ``min_chars`` characters."""
+    # after a final space comes an empty piece, which is no text
+    trimmed = docs.select("doc_id", F.xxhash64("text").alias("version"), F.transform(
+        F.filter(_pieces(), lambda x: x != ""), lambda x: F.btrim(x, F.lit(" \t\r\n"))).alias("p"))
+    rows = trimmed.select("doc_id", "version", F.transform("p", lambda x: F.xxhash64(x)).alias("h"),
+                          F.transform("p", lambda x: F.least(F.length(x) + 1, F.lit(min_chars))).alias("s1"))
+    # s2, s4, ... have the characters of so many pieces from each on; every piece has one at least
+    steps = [1]
+    while 2 * steps[-1] < min_chars:
+        k = steps[-1]
+        rows = rows.withColumn(f"s{2 * k}", F.transform(f"s{k}", lambda x, i: x + F.coalesce(F.get(f"s{k}", i + k), F.lit(0))))
+        steps.append(2 * k)
+    # from each piece go on, in ever smaller steps, while characters are missing
+    rows = rows.withColumn("to", F.transform("s1", lambda x, i: F.struct(i.alias("at"), F.lit(min_chars).alias("missing"))))
+    for k in reversed(steps):
+        size = lambda x: F.get(f"s{k}", x["at"])
+        rows = rows.withColumn("to", F.transform("to", lambda x: F.when(size(x) < x["missing"], F.struct(
+            (x["at"] + k).alias("at"), (x["missing"] - size(x)).alias("missing"))).otherwise(x)))
+    rows = rows.select("doc_id", "version", "h", F.transform("to", lambda x: F.when(x["at"] < F.size("h"), x["at"])).alias("end"))
+
+    def from_piece(end: Column, i: Column) -> Column:
+        """The shortest stretch from piece ``i`` on, and those that end later but before the next piece's."""
+        until = F.greatest(end, F.coalesce(F.get("end", i + 1), F.size("h")) - 1)
+        return F.when(end.isNotNull(), F.transform(F.sequence(end, until), lambda last: F.struct(
+            i.alias("first"), last.alias("last"), F.xxhash64(F.slice("h", i + 1, last - i + 1)).alias("hash"))))
+
+    found = F.flatten(F.filter(F.transform("end", from_piece), lambda x: x.isNotNull()))
+    return rows.select("doc_id", "version", F.explode(found).alias("f")).select("doc_id", "version", "f.*")
+
+
+def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """(doc_id, version, runs): the runs of pieces, as (first, last) numbers, that repeat an earlier text.
 
     ``version`` is the hash of the text, which tells rows with one id apart.
     """
-    found = _fingerprints(docs)
+    found = _stretches(docs, min_chars)
     first = (found.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
              .where("n > 1").select("hash", "first_id"))
-    # few fingerprints are repeated; writing them out saves finding them twice
+    # few stretches are repeated; writing them out saves finding them twice
     again = cut_lineage(found.join(first, "hash"))
-    place = F.struct("version", "at", "before2", "before1", "after1", "after2")
-    source = again.where("doc_id <=> first_id").groupBy("hash").agg(F.min(place).alias("s"))
+    source = (again.where("doc_id <=> first_id").groupBy("hash")
+              .agg(F.min(F.struct("version", "first")).alias("s")))
     met = again.join(source, "hash").where(
-        ~(F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("version") == F.col("s.version")) & (F.col("at") == F.col("s.at"))))
-
-    def reach(near: str, far: str) -> Column:
-        same = F.col(near) == F.col(f"s.{near}")
-        return F.when(same & (F.col(far) == F.col(f"s.{far}")), 2).when(same, 1).otherwise(0)
-
-    covered = met.select("doc_id", "version", F.explode(F.sequence(
-        F.col("at") - reach("before1", "before2"), F.col("at") + reach("after1", "after2"))).alias("at")).distinct()
-    in_text = Window.partitionBy("doc_id", "version").orderBy("at")
-    return (covered.withColumn("run", F.col("at") - F.row_number().over(in_text)).groupBy("doc_id", "version", "run")
-            .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+        ~(F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("version") == F.col("s.version")) & (F.col("first") == F.col("s.first"))))
+
+    in_text = Window.partitionBy("doc_id", "version").orderBy("first", "last")
+    reached = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    return (met.select("doc_id", "version", "first", "last")
+            .withColumn("new", F.when(F.col("first") <= reached + 1, 0).otherwise(1))
+            .withColumn("run", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "version", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
             .groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("runs")))
 
 
 def remove_repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Deletes every run of at least ``min_chars`` characters that an earlier text, or an earlier place of the text, has.
 
-    Texts are ordered by ``doc_id``, a null id last; the first keeps the run.  Returns (doc, text, n_runs) for
+    White space around a line or sentence counts as one character.  Texts are ordered by ``doc_id``, a null
+    id last; the first keeps the run.  Returns (doc, text, n_runs) for
     every row, with the input row in ``doc`` and the number of deleted runs.  A text that is repeated as a
     whole becomes empty, a null text stays null.  Rows that repeat both id and text count as one.
     """
-    runs = repeated_runs(docs.select("doc_id", "text")).select(F.col("doc_id").alias("run_id"), F.col("version").alias("run_version"), "runs")
+    runs = repeated_runs(docs.select("doc_id", "text"), min_chars).select(F.col("doc_id").alias("run_id"), F.col("version").alias("run_version"), "runs")
     docs = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("version"))
     both = docs.join(runs, F.col("doc.doc_id").eqNullSafe(F.col("run_id")) & (F.col("version") == F.col("run_version")), "left")
     # cut once, into a column of its own: inside the functions below the text would be cut for every run
     both = both.withColumn("pieces", F.when(F.col("runs").isNotNull(), _pieces("doc.text")))
     pieces = F.col("pieces")
-    size = lambda r: F.length(F.array_join(F.slice(pieces, r["first"] + 1, r["last"] - r["first"] + 1), ""))
-    cut = both.withColumn("runs", F.filter("runs", lambda r: size(r) >= min_chars))
     # what is kept lies between the end of one run and the start of the next
     start = lambda i: F.coalesce(F.get("runs", i - 1)["last"] + 1, F.lit(0))
     end = lambda i: F.coalesce(F.get("runs", i)["first"], F.size(pieces))
     kept = F.transform(F.sequence(F.lit(0), F.size("runs")),
                        lambda i: F.array_join(F.slice(pieces, start(i) + 1, end(i) - start(i)), ""))
     text = F.when(F.size("runs") > 0, F.array_join(kept, "")).otherwise(F.col("doc.text"))
-    return cut.select("doc", text.alias("text"), F.coalesce(F.size("runs"), F.lit(0)).alias("n_runs"))
+    return both.select("doc", text.alias("text"), F.coalesce(F.size("runs"), F.lit(0)).alias("n_runs"))
