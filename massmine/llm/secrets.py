@@ -22,8 +22,9 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 WINDOW = 20
 CLASSES = (("digits", "0123456789", 9.0), ("hex", "0123456789abcdefABCDEF", 3.1), ("letters", "", 9.0), ("mixed", "", 3.7))
 #: Strings that look random but are no secrets: UUIDs, dates and times, file paths, runs of one separator.
+#: The words of a path need separators between them, so that a string can be split in one way only.
 ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|\d{4}-\d\d-\d\d[T_-]?[\d-]*|(/?[A-Za-z_-]{1,15}){2,}/?|.*([-=_/+])\2{3}.*|(?i:.*(example|sample|test|dummy|placeholder).*)")
+    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|\d{4}-\d\d-\d\d[T_-]?[\d-]*|[/_-]*[A-Za-z]{1,15}([/_-]+[A-Za-z]{1,15})+[/_-]*|.*([-=_/+])\3{3}.*|(?i:.*(example|sample|test|dummy|placeholder).*)")
 
 _DIGIT, _HEX, _LETTER, _OTHER = 1, 2, 4, 8
 _CLASS = {c: _DIGIT if c.isdigit() else _LETTER | (_HEX if c in "abcdefABCDEF" else 0) for c in
