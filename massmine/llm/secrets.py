@@ -20,7 +20,8 @@ KINDS = ("assign", "access", "hex", "entropy")
 #: characters, each with the bits per character that ordinary text of the class stays below.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 WINDOW = 20
-CLASSES = (("digits", "0123456789", 9.0), ("hex", "0123456789abcdefABCDEF", 3.1), ("letters", "", 9.0), ("mixed", "", 3.7))
+#: Digits reach 3.32 bits at most. Long German compounds, the most varied words without digits, reach 3.6.
+CLASSES = (("digits", "0123456789", 2.8), ("hex", "0123456789abcdefABCDEF", 3.1), ("letters", "", 3.7), ("mixed", "", 3.7))
 #: Strings that look random but are no secrets: UUIDs, dates and times, file paths, runs of one separator.
 #: The words of a path need separators between them, so that a string can be split in one way only.
 ALLOWED = re.compile(
@@ -87,7 +88,7 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
         found += [(x.start(), 2, x.end()) for x in HEX.finditer(text, *m.span()) if x.end() - x.start() >= MIN_HEX]
     known = sorted(found)
     for m in long:
-        if m.end() - m.start() < WINDOW or m[0].isalpha() or ALLOWED.fullmatch(m[0]):
+        if m.end() - m.start() < WINDOW or ALLOWED.fullmatch(m[0]):
             continue
         for a, b in random_spans(m[0]):
             a, b = a + m.start(), b + m.start()
