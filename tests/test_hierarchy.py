@@ -1,7 +1,7 @@
 import math
 
 from massmine.operators.hierarchy import agglomerative, divisive, single_linkage
-from massmine.operators.medoids import kmedian_coreset, kmedoids_alternate, pam
+from massmine.operators.medoids import kmedian_coreset, kmedoids_alternate, pam, reduce_medoids
 from tests.compare import rows_of
 
 FOUR = [(0, [0.0, 0.0]), (1, [0.0, 2.0]), (2, [10.0, 0.0]), (3, [10.0, 2.0])]
@@ -61,3 +61,13 @@ def test_medoids(spark):
     assert sorted(pam(x, np.ones(4), 2)) in ([0, 2], [0, 3], [1, 2], [1, 3])
     km = rows_of(kmedian_coreset(four(spark), 2, blocks=2))
     assert len({r[1] for r in km}) == 2 and round(km[0][3], 6) == 1.0
+
+
+def test_many_block_medoids_are_reduced_in_levels(spark):
+    # two groups of weighted points, one twice as heavy as the other
+    rows = [(i, [1000.0 * (i % 2) + i % 7, float(i % 5)], 1.0 + i % 2) for i in range(600)]
+    core = spark.createDataFrame(rows, "point_id long, coords array<double>, w double")
+    got = reduce_medoids(core, 2, 40).collect()
+    assert len(got) <= 40
+    assert [sum(r.w for r in got if (r.coords[0] > 500) == far) for far in (False, True)] == [300.0, 600.0]
+    assert {(r.point_id, *r.coords) for r in got} <= {(i, *x) for i, x, _ in rows}
