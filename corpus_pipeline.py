@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from massmine.llm import decontaminate, encode, line_dedup, near_duplicates, toxicity
 from massmine.llm.jobs import sentencepiece_model
-from massmine.session import read_table, scratch_path
+from massmine.session import cut_lineage, read_table, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,9 +27,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    """Keeps one row of each group of near duplicates, the first by ``doc_id``, also where rows share an id or have none."""
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    # written out, as the numbers have to be the same each time they are read
+    rows = cut_lineage(ordered.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+    groups = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    return rows.join(groups.where("kept").select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
