@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from massmine.llm import (decontaminate, encode, fingerprints, host_trust, line_dedup, near_duplicates, page_text, secrets, token_counts,
-                          toxicity)
+from massmine.llm import (decontaminate, encode, fingerprints, host_trust, line_dedup, manifest, near_duplicates, page_text, secrets,
+                          token_counts, toxicity)
 from massmine.session import read_table
 
 
@@ -95,3 +96,21 @@ def benchmark_overlaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return (marked.select("doc.doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                           F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"))
             .withColumn("contaminated", F.col("n_hit") > 0))
+
+
+def manifest_proofs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proves every document against the dataset's Merkle root.
+
+    Returns (doc_id, leaf, subroot, root, proof_sha256, folded_root, verified).
+    One document in five, by a checksum of its id, has A-Z of its text in lower
+    case when it is verified, so those whose text has such letters fail.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    leaf = lambda text: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    altered = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    proofs = manifest.merkle_paths(docs, leaf(F.col("text")), "source", "doc_id", [F.col("doc_id"), F.when(altered, leaf(lower)).alias("seen")])
+    folded = manifest.fold(F.coalesce("seen", "leaf"), F.col("path"))
+    return (proofs.select("doc_id", "leaf", "subroot", "root", manifest.digest(manifest.siblings(F.col("path"))).alias("proof_sha256"),
+                          folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
