@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from massmine.llm import (decontaminate, encode, fingerprints, host_trust, line_dedup, manifest, near_duplicates, page_text, secrets,
-                          token_counts, toxicity)
+                          simhash, token_counts, toxicity)
 from massmine.session import read_table
 
 
@@ -114,3 +114,8 @@ def manifest_proofs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return (proofs.select("doc_id", "leaf", "subroot", "root", manifest.digest(manifest.siblings(F.col("path"))).alias("proof_sha256"),
                           folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def simhash_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups documents with nearly equal SimHash fingerprints: (doc_id, fingerprint, component_id)."""
+    return simhash.simhash_groups(read_table(spark, data_dir, "documents"))
