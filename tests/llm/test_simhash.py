@@ -108,7 +108,7 @@ def test_cells_longer_than_what_is_held_at_once(monkeypatch):
     rng = np.random.default_rng(3)
     cell, away = np.repeat([3, 5, 9], [40, 900, 5]), np.concatenate([np.arange(n) >= 20 for n in (40, 900, 5)])
     values = rng.integers(0, 1 << 63, 945, dtype=np.uint64)
-    values[60:940] = values[60] ^ (np.uint64(1) << rng.integers(0, 64, 880).astype(np.uint64))
+    values[40:940] = values[40] ^ (np.uint64(1) << rng.integers(0, 64, 900).astype(np.uint64))
     batches = [pa.RecordBatch.from_arrays([pa.array(x[i:i + 10]) for x in (cell, cell * 0, values.view(np.int64), away)], list("cbva"))
                for i in range(0, 945, 10)]
     links = {(a, b) for out in simhash._links(3)(batches) for a, b in zip(*(np.asarray(c).view(np.uint64).tolist() for c in out.columns))}
@@ -117,5 +117,5 @@ def test_cells_longer_than_what_is_held_at_once(monkeypatch):
         if group[a] is not group[b]:
             group[a] |= group[b]
             group |= dict.fromkeys(group[b], group[a])
-    assert group[int(values[60])] >= set(values[60:940].tolist())
+    assert group[int(values[40])] == set(values[40:940].tolist())
     assert len(links) < 4000
