@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,19 +97,17 @@ def benchmark_overlaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("contaminated", F.col("n_hit") > 0))
 
 
-def manifest_proofs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proves every document against the dataset's Merkle root.
+def manifest_proofs(docs: DataFrame) -> DataFrame:
+    """Proves every document, as received, against the Merkle root of the documents as published.
 
-    Returns (doc_id, leaf, subroot, root, proof_sha256, folded_root, verified).
-    One document in five, by a checksum of its id, has A-Z of its text in lower
-    case when it is verified, so those whose text has such letters fail.
+    ``docs`` has the columns of the documents table and ``received``, the text
+    that is verified.  Returns (doc_id, leaf, subroot, root, proof_sha256,
+    folded_root, verified); a document whose text has changed is not verified.
     """
-    docs = read_table(spark, data_dir, "documents")
     leaf = lambda text: manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
-    altered = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
-    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    proofs = manifest.merkle_paths(docs, leaf(F.col("text")), "source", "doc_id", [F.col("doc_id"), F.when(altered, leaf(lower)).alias("seen")])
-    folded = manifest.fold(F.coalesce("seen", "leaf"), F.col("path"))
+    changed = F.when(~F.col("received").eqNullSafe(F.col("text")), leaf(F.col("received")))
+    proofs = manifest.merkle_paths(docs, leaf(F.col("text")), "source", "doc_id", [F.col("doc_id"), changed.alias("changed")])
+    folded = manifest.fold(F.coalesce("changed", "leaf"), F.col("path"))
     return (proofs.select("doc_id", "leaf", "subroot", "root", manifest.digest(manifest.siblings(F.col("path"))).alias("proof_sha256"),
                           folded.alias("folded_root"))
             .withColumn("verified", F.col("folded_root") == F.col("root")))

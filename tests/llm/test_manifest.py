@@ -2,7 +2,6 @@
 
 import hashlib
 import random
-import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +20,11 @@ def leaf_of(doc_id, text, lang, source, n_chars):
     return sha("".join("-" if v is None else f"{len(v.encode())}:{v}" for v in fields))
 
 
+def received(row):
+    """Some texts arrive in lower case."""
+    return row[1].lower() if row[1] and (row[0] or 0) % 3 == 0 else row[1]
+
+
 def grow(nodes):
     """The root and, for each node, its siblings level by level."""
     paths, at = [[] for _ in nodes], list(range(len(nodes)))
@@ -45,10 +49,7 @@ def expected(rows):
         subroot, paths = trees[name]
         for row, path in zip(groups[name], paths):
             path = path + top
-            seen = row
-            if row[0] is not None and zlib.crc32(str(row[0]).encode()) % 5 == 0 and row[1] is not None:
-                seen = (row[0], "".join(c.lower() if "A" <= c <= "Z" else c for c in row[1]), *row[2:])
-            node = leaf_of(*seen)
+            node = leaf_of(row[0], received(row), *row[2:])
             for left, right in path:
                 node = sha("".join([*left, node, *right]))
             proof = sha("".join(d for left, right in path for d in left + right))
@@ -56,12 +57,12 @@ def expected(rows):
     return out
 
 
-def proofs(spark, tmp_path, rows):
-    spark.createDataFrame(rows, COLUMNS).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
-    return [tuple(r) for r in jobs.manifest_proofs_job(spark, str(tmp_path)).collect()]
+def proofs(spark, rows):
+    table = spark.createDataFrame([(*r, received(r)) for r in rows], COLUMNS + ", received string")
+    return [tuple(r) for r in jobs.manifest_proofs(table.repartition(3)).collect()]
 
 
-def test_proofs_match_a_recursive_tree(spark, tmp_path):
+def test_proofs_match_a_recursive_tree(spark):
     rng = random.Random(4)
     sizes = {"web": 700, "É": 257, "books": 256, "a": 17, "b": 16, "z": 1, "": 2, None: 3}
     sizes |= {f"s{i}": 1 for i in range(12)}
@@ -70,15 +71,15 @@ def test_proofs_match_a_recursive_tree(spark, tmp_path):
     rows += [rows[5], rows[5], (None, "No Id", "en", "web", 5)]
     rng.shuffle(rows)
     key = lambda r: (r[0] is not None, r)
-    got = proofs(spark, tmp_path, rows)
+    got = proofs(spark, rows)
     assert sorted(got, key=key) == sorted(expected(rows), key=key)
     assert {r[-1] for r in got} == {True, False}
 
 
 @pytest.mark.parametrize("n", [0, 1])
-def test_tiny_tables(spark, tmp_path, n):
+def test_tiny_tables(spark, n):
     rows = [(2, "One Row", "en", "web", 7)][:n]
-    assert proofs(spark, tmp_path, rows) == expected(rows) if n else proofs(spark, tmp_path, rows) == []
+    assert proofs(spark, rows) == expected(rows) if n else proofs(spark, rows) == []
 
 
 def test_columns_with_the_names_of_the_tree_are_left_alone(spark):
