@@ -11,15 +11,19 @@ that union (about blocks x n edges) to the tree.
 
 from __future__ import annotations
 
+import functools
+import itertools
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from massmine.functions.vectors import sq_dist
 from massmine.operators import blocks as B
 from massmine.operators.centers import centroids, kcenter_coreset
 from massmine.operators.graph import boruvka_forest, connected_components
+from massmine.operators.ranking import rank_by
 from massmine.session import cut_lineage
 
 
@@ -66,9 +70,94 @@ def spanning_tree(points: DataFrame, id_col: str = "point_id", coords: str = "co
     return boruvka_forest(points.select(F.col(id_col).alias("id")), local)
 
 
+def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Merges clusters along edges (a, b, d) in order of length; clusters that meet at one length join the lowest in order."""
+    size = dict(zip(pdf["a"], pdf["size_a"])) | dict(zip(pdf["b"], pdf["size_b"]))
+    root = {v: v for v in size}
+
+    def find(v):
+        while root[v] != v:
+            root[v] = v = root[root[v]]
+        return v
+
+    rows = []
+    for d, edges in itertools.groupby(sorted(zip(pdf["d"], pdf["a"], pdf["b"])), key=lambda e: e[0]):
+        pairs = [(find(a), find(b)) for _, a, b in edges]
+        for a, b in pairs:
+            a, b = sorted((find(a), find(b)))
+            root[b] = a
+        for name in sorted({v for pair in pairs for v in pair}):
+            low = find(name)
+            if low != name:
+                size[low] += size[name]
+                rows.append((low, name, d, size[low]))
+    out = pd.DataFrame(rows, columns=["left", "right", "distance", "size"])
+    return out.assign(into=[find(r) for r in out["right"]])
+
+
+def _merge_equal(edges: DataFrame) -> DataFrame:
+    """The same merges for edges that all have one length, however many there are."""
+    ends = edges.select(F.col("a").alias("id"), F.col("size_a").alias("n")).union(edges.select("b", "size_b")).distinct()
+    named = ends.join(connected_components(ends, edges.select("a", "b")), "id")
+    running = Window.partitionBy("label").orderBy("id")
+    return (named.withColumn("size", F.sum("n").over(running)).where(F.col("id") != F.col("label"))
+            .crossJoin(F.broadcast(edges.select("d").limit(1)))
+            .select(F.col("label").alias("left"), F.col("id").alias("right"), F.col("d").alias("distance"), "size", F.col("label").alias("into")))
+
+
+def merge_history(tree: DataFrame, max_edges: int = 200_000) -> DataFrame:
+    """Every merge of single linkage from the spanning tree's edges (a, b, d): (step, left, right, distance, size).
+
+    A cluster is named by its lowest id.  Those that become one at the same
+    distance merge into the lowest-named of them, in ascending order.  The edges
+    are replayed in levels of rising length, at most ``max_edges`` in one task;
+    after a level its clusters stand for their members.
+    """
+    order = [F.col("d").asc(), F.col("a").asc(), F.col("b").asc()]
+    cuts = []
+    if tree.count() > max_edges:
+        ranked = rank_by(tree, order)
+        cuts = sorted(r["d"] for r in ranked.where(F.col("rank") % max_edges == 0).select("d").distinct().collect())
+    names, history = None, []
+    d = F.col("d")
+    for low, high in zip([None, *cuts], [*cuts, None]):
+        inside = (F.lit(True) if low is None else d > low) & (F.lit(True) if high is None else d < high)
+        for level, one_length in ((inside, False), (None if high is None else d == high, True)):
+            if level is None:
+                continue
+            edges = tree.where(level).select("a", "b", "d")
+            for end in ("a", "b"):
+                if names is None:
+                    edges = edges.withColumn(f"size_{end}", F.lit(1).cast("long"))
+                else:
+                    own = names.select(F.col("id").alias(end), "name", "size")
+                    edges = (edges.join(own, end, "left").withColumn(end, F.coalesce("name", end))
+                             .withColumn(f"size_{end}", F.coalesce("size", F.lit(1)).cast("long")).drop("name", "size"))
+            schema = "left long, right long, distance double, size long, into long"
+            merged = _merge_equal(cut_lineage(edges)) if one_length else edges.withColumn("level", F.lit(0)).groupBy("level").applyInPandas(_replay, schema)
+            history.append(cut_lineage(merged))
+            if cuts:
+                names = _rename(names, history[-1])
+    rows = functools.reduce(DataFrame.unionByName, history).drop("into")
+    return rank_by(rows, [F.col("distance").asc(), F.col("left").asc(), F.col("right").asc()], rank="step").select(
+        "step", "left", "right", "distance", "size")
+
+
+def _rename(names: DataFrame | None, merged: DataFrame) -> DataFrame:
+    """(id, name, size) of all ids in clusters of two or more, after further merges."""
+    sizes = merged.groupBy("into").agg(F.max("size").alias("size"))
+    moved = merged.select(F.col("right").alias("name"), "into").union(sizes.select("into", "into")).join(sizes, "into")
+    new = moved.select(F.col("name").alias("id"), F.col("into").alias("name"), "size")
+    if names is None:
+        return cut_lineage(new)
+    later = moved.withColumnRenamed("size", "new_size")
+    old = names.join(later, "name", "left").select("id", F.coalesce("into", "name").alias("name"), F.coalesce("new_size", "size").alias("size"))
+    return cut_lineage(old.unionByName(new.join(names, "id", "left_anti")))
+
+
 def single_linkage(points: DataFrame, k: int | None = None, t: float | None = None,
                    id_col: str = "point_id", coords: str = "coords") -> tuple[DataFrame, DataFrame]:
-    """Single-linkage clusters: (point_id, cluster_id, merge_dist), and the tree edges.
+    """Single-linkage clusters: (point_id, cluster_id, merge_dist), and the merge history down to one cluster.
 
     Exactly one of k (number of clusters) and t (largest merge distance) is
     given.  cluster_id is the lowest point id of the cluster; merge_dist the
@@ -91,10 +180,7 @@ def single_linkage(points: DataFrame, k: int | None = None, t: float | None = No
     out = (labels.join(widest, "label", "left")
            .select(F.col("id").alias(id_col), F.col("label").alias("cluster_id"),
                    F.coalesce("merge_dist", F.lit(0.0)).alias("merge_dist")))
-    from massmine.operators.ranking import rank_by
-    steps = rank_by(tree, [F.col("d").asc(), F.col("a").asc(), F.col("b").asc()], rank="step").select(
-        "step", F.col("a").alias("left"), F.col("b").alias("right"), F.col("d").alias("distance"))
-    return out, steps
+    return out, merge_history(tree)
 
 
 def _micro_summaries(labelled: DataFrame) -> DataFrame:

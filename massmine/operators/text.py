@@ -38,6 +38,20 @@ def doc_term_counts(lines: DataFrame, doc_id: str = "line_id", text: str = "text
             .groupBy(doc_id, "word").agg(F.count(F.lit(1)).alias("n")))
 
 
+def word_document_counts(lines: DataFrame, text: str = "text", file: str = "file") -> DataFrame:
+    """Occurrences of each word, and the lines and files that contain it: (word, n, n_docs, n_files).
+
+    A line's words are sorted where the line is read, so the first of each run
+    of equal words marks the line, and no line id has to be shuffled.
+    """
+    ordered = F.sort_array(words(F.col(text)))
+    marked = F.transform(F.col("_words"), lambda w, i: F.struct(
+        w.alias("word"), ((i == 0) | (F.get("_words", i - 1) != w)).cast("long").alias("first")))
+    per_file = (lines.select(file, ordered.alias("_words")).select(file, F.explode(marked).alias("w"))
+                .groupBy("w.word", file).agg(F.count("*").alias("n"), F.sum("w.first").alias("n_docs")))
+    return per_file.groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"), F.count("*").alias("n_files"))
+
+
 def default_buckets(n_rows: int) -> int:
     return max(1, int(round(math.sqrt(max(n_rows, 1)))))
 

@@ -22,8 +22,13 @@ RUN_LOG_SCHEMA = T.StructType([
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per text line: (text)."""
-    return spark.read.text(path).withColumnRenamed("value", "text")
+    """One row per line of a text file or a folder of them: (text, file).
+
+    Files below subfolders count too.  A line ends at a line feed, a carriage
+    return, or the two together.  Spark splits large files among tasks.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return lines.select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("file"))
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
