@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
 
@@ -20,15 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: At most so many labelled documents are learned from, and so many terms are kept.
+#: At most so many labelled documents are learned from, which also bounds the terms.
 #: A term counts if it is at least 8 times as frequent in toxic texts, by 3 standard errors.
 MAX_LABELLED = 20_000
-MAX_TERMS = 50_000
 PRIOR = 0.5
 MIN_Z = 3.0
 MIN_ODDS = math.log(8)
 MIN_TOXIC = 5
 STEMS = (4, 5, 6)
+#: A worker remembers so many words before it starts afresh; it is reused by later stages, so this has to be small.
+CACHED_WORDS = 50_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -46,7 +48,7 @@ class _Weights(dict):
         self.by_term = by_term
 
     def __missing__(self, word: str) -> float:
-        if len(self) > 1_000_000:
+        if len(self) > CACHED_WORDS:
             self.clear()
         self[word] = value = max((self.by_term.get(t, 0.0) for t in terms(word)), default=0.0)
         return value
@@ -117,7 +119,7 @@ class _Known(dict):
         self.wanted = wanted
 
     def __missing__(self, word: str) -> list[str]:
-        if len(self) > 1_000_000:
+        if len(self) > CACHED_WORDS:
             self.clear()
         self[word] = found = [t for t in terms(word) if t in self.wanted]
         return found
@@ -169,7 +171,7 @@ def _learn_weights(texts: DataFrame) -> dict[str, float]:
         return {}
     found = texts.where("toxic = 1").select("text").mapInArrow(_toxic_terms, "term string, text long, before long")
     often = (found.groupBy("term").agg(F.least(F.count_distinct("text"), F.count_distinct("before")).alias("n")).where(F.col("n") >= MIN_TOXIC)
-             .orderBy(F.desc("n"), "term").limit(MAX_TERMS).collect())
+             .collect())
     clean = {r["term"]: r["n"] for r in _document_counts(texts.where("toxic = 0"), {r["term"] for r in often}).collect()}
     weights = {}
     for r in often:
@@ -244,19 +246,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def run(batches):
+    def judge(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = sent.value
         weights = _Weights(model.weights)
-        for batch in batches:
+        for column in columns:
             scores, passages = [], []
-            for text in batch.column(1):
+            for text in column:
                 words = _WORD.findall((text.as_py() or "").lower())
                 found = maximal_segments(word_weights(words, weights), model.cost)
                 scores.append(model.score(max((s[2] for s in found), default=0.0), len(words)))
                 passages.append(sum(model.evidence(s[2], len(words)) > -math.log(0.01) for s in found))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(passages, pa.int64())],
-                                             ["doc", "score", "n_passages"])
+            yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(passages, pa.int64())], ["score", "n_passages"])
 
-    rows = docs.select(F.struct("*").alias("doc"), "text")
-    schema = rows.select("doc", F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("n_passages")).schema
-    return rows.mapInArrow(run, schema)
+    # only the text goes to Python; the other columns stay where they are
+    judged = F.arrow_udf(judge, "score double, n_passages long")(F.col("text"))
+    return docs.select(F.struct("*").alias("doc"), judged.alias("found")).select("doc", "found.score", "found.n_passages")
