@@ -27,6 +27,10 @@ NEIGHBOURS = 6
 HUBS = 4
 MIN_EQUAL = 5
 FILTER_BITS = 1 << 23
+#: How many candidates per document are confirmed at a time; the last step takes all that are left.
+LINKS_TRIED = (1, 3, None)
+#: Sets are compared on so many bytes of each shingle's hash.
+HASH_BYTES = 5
 
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[[9, 10, 11, 12, 13, 32]] = False
@@ -230,7 +234,7 @@ def _sets_of(docs: DataFrame, ids: DataFrame, size: int, bits: int) -> DataFrame
             batch = batch.filter(keep)
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                sets = [s.tobytes() for s in shingle_sets(part.column(1), size)]
+                sets = [s.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes() for s in shingle_sets(part.column(1), size)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(bits)).alias("slot")
@@ -238,12 +242,17 @@ def _sets_of(docs: DataFrame, ids: DataFrame, size: int, bits: int) -> DataFrame
             .mapInArrow(run, "id long, shingles binary").join(ids, "id", "left_semi"))
 
 
+def _hashes(packed: pa.Scalar) -> np.ndarray:
+    short = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, HASH_BYTES)
+    return np.pad(short, ((0, 0), (0, 8 - HASH_BYTES))).view("<u8").ravel()
+
+
 def _confirm(percent: int):
     def run(batches):
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                x, y = _hashes(x), _hashes(y)
                 both = len(x) + len(y) - len(np.union1d(x, y))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -281,18 +290,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75, orders: i
     nodes = sets.where("id is not null")
     pairs = cut_lineage(candidate_pairs(nodes, orders, neighbours, hubs, min_equal))
 
-    # A few links per document join most of a group; only pairs that still cross groups need the rest of the work.
-    best = Window.partitionBy("id").orderBy(F.desc("n_equal"), F.xxhash64("id", "other"))
+    # The best links per document join most of a group; only pairs that still cross groups need the rest of the work.
     a, b = F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")
-    first = cut_lineage(pairs.withColumn("rank", F.row_number().over(best)).where("rank <= 2").select(a, b).distinct())
-    links = cut_lineage(confirmed_pairs(first, docs, size, percent))
-    groups = cut_lineage(connected_components(nodes.select("id"), links))
-    left, right = (groups.withColumnsRenamed({"id": c, "label": f"of_{c}"}) for c in ("a", "b"))
-    rest = cut_lineage(pairs.select(a, b).distinct().join(first, ["a", "b"], "left_anti").join(left, "a").join(right, "b")
-                       .where("of_a != of_b").select("a", "b"))
-    if not rest.isEmpty():
-        more = confirmed_pairs(rest, docs, size, percent)
-        groups = connected_components(nodes.select("id"), links.union(more))
+    best = Window.partitionBy("id").orderBy(F.desc("n_equal"), F.xxhash64("id", "other"))
+    links, groups, left = None, None, pairs
+    for width in LINKS_TRIED:
+        now = left.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= width) if width else left
+        now = cut_lineage(now.select(a, b).distinct())
+        found = confirmed_pairs(now, docs, size, percent)
+        links = cut_lineage(found if links is None else links.union(found))
+        groups = cut_lineage(connected_components(nodes.select("id"), links))
+        ends = (groups.withColumnsRenamed({"id": c, "label": f"of_{c}"}) for c in ("id", "other"))
+        tried = now.select(F.col("a").alias("id"), F.col("b").alias("other"))
+        tried = tried.union(tried.select("other", "id"))
+        left = left.join(next(ends), "id").join(next(ends), "other").where("of_id != of_other").join(tried, ["id", "other"], "left_anti")
+        left = cut_lineage(left.select("id", "other", "n_equal"))
+        if left.isEmpty():
+            break
     named = sets.join(groups, "id", "left").select(*same, F.coalesce("label", "id").alias("component_id"))
     return (signs.join(named, same, "left")
             .withColumn("component_id", F.coalesce("component_id", "doc_id"))
