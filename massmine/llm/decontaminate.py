@@ -176,22 +176,26 @@ def _blocks(benchmark: DataFrame, window: int, block_words: int) -> Iterator[Ite
     yield ItemAutomaton(items, window)
 
 
+_FOUND = f"n_words long, spans {_SPANS}, items array<string>"
+
+
 def _marker(automaton):
-    def run(batches):
-        for batch in batches:
+    """Adds what one automaton finds in the texts to what earlier ones found."""
+    def run(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, found in columns:
             n_words, all_spans, all_names = [], [], []
-            old = zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())
-            for (words, _, _), (spans, names) in zip(text_words(batch.column(1)), old):
+            old = zip(found.field("spans").to_pylist(), found.field("items").to_pylist())
+            for (words, _, _), (spans, names) in zip(text_words(texts), old):
                 more, new = automaton.value.find(words)
                 n_words.append(len(words))
                 spans = _merged([(s["start"], s["end"]) for s in spans] + more)
                 all_spans.append([{"start": a, "end": b} for a, b in spans])
                 all_names.append(sorted(set(names) | (new - {None})))
             span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(n_words, pa.int64()), pa.array(all_spans, span),
-                 pa.array(all_names, pa.list_(pa.string()))], ["doc", "text", "n_words", "spans", "items"])
-    return run
+            yield pa.StructArray.from_arrays(
+                [pa.array(n_words, pa.int64()), pa.array(all_spans, span), pa.array(all_names, pa.list_(pa.string()))], ["n_words", "spans", "items"])
+    # evaluated once, also where a filter and a column both need it
+    return F.arrow_udf(run, _FOUND).asNondeterministic()
 
 
 def mark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -205,29 +209,29 @@ def mark_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, b
     worked through in blocks, so tasks never hold more than a few automata.
     """
     spark = docs.sparkSession
-    out = docs.select(F.struct("*").alias("doc"), "text", F.lit(0).cast("long").alias("n_words"),
-                      F.array().cast(_SPANS).alias("spans"), F.array().cast("array<string>").alias("items"))
-    schema = out.schema
+    nothing = F.struct(F.lit(0).cast("long").alias("n_words"), F.array().cast(_SPANS).alias("spans"), F.array().cast("array<string>").alias("items"))
+    out = docs.select(F.struct("*").alias("doc"), "text", nothing.alias("found"))
     for i, automaton in enumerate(_blocks(benchmark, window, block_words)):
         if i and i % BLOCKS_AT_ONCE == 0:
             out = cut_lineage(out)
-        out = out.mapInArrow(_marker(spark.sparkContext.broadcast(automaton)), schema)
-    return out
+        out = out.withColumn("found", _marker(spark.sparkContext.broadcast(automaton))("text", "found"))
+    return out.select("doc", "text", "found.*")
 
 
-def _cut(batches):
-    for batch in batches:
-        texts = []
-        for (_, starts, ends), text, spans in zip(text_words(batch.column(1)), batch.column(1), batch.column(3).to_pylist()):
+def _cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The texts without their spans; a null text stays null."""
+    for texts, all_spans in columns:
+        out = []
+        for (_, starts, ends), text, spans in zip(text_words(texts), texts, all_spans.to_pylist()):
             text = text.as_py()
-            if spans:
+            if text is not None and spans:
                 raw, at, parts = text.encode(), 0, []
                 for s in spans:
                     parts.append(raw[at:starts[s["start"]]])
                     at = ends[s["end"] - 1]
                 text = b"".join([*parts, raw[at:]]).decode()
-            texts.append(text)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["doc", "text"])
+            out.append(text)
+        yield pa.array(out, pa.string())
 
 
 def remove_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_share: float = 0.5) -> DataFrame:
@@ -239,6 +243,8 @@ def remove_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     marked = mark_overlaps(docs, benchmark, window)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     kept = marked.where(hit <= F.col("n_words") * max_share)
-    schema = kept.select("doc", "text").schema
-    cut = kept.mapInArrow(_cut, schema)
+    hits = F.size("spans") > 0
+    # only texts with a hit go to Python again
+    shorter = F.arrow_udf(_cut, "string")(F.when(hits, F.col("text")), F.col("spans"))
+    cut = kept.select("doc", F.when(hits, shorter).otherwise(F.col("text")).alias("text"))
     return cut.select(*(F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))

@@ -259,5 +259,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(passages, pa.int64())], ["score", "n_passages"])
 
     # only the text goes to Python; the other columns stay where they are
-    judged = F.arrow_udf(judge, "score double, n_passages long")(F.col("text"))
+    judged = F.arrow_udf(judge, "score double, n_passages long").asNondeterministic()("text")
     return docs.select(F.struct("*").alias("doc"), judged.alias("found")).select("doc", "found.score", "found.n_passages")
