@@ -211,29 +211,38 @@ def apriori(baskets: DataFrame, minsup: float, max_len: int | None = None,
     return with_support(out, n)
 
 
+def pairs_of_frequent_buckets(pairs: DataFrame, least: int, buckets: int) -> DataFrame:
+    """The pairs (a, b) whose hash bucket holds ``least`` pairs or more.
+
+    The frequent buckets form a map of one byte each, so the filter needs no join.
+    """
+    own = bucket(F.struct("a", "b"), buckets, salt=17)
+    frequent = pairs.groupBy(own.alias("bucket")).count().where(F.col("count") >= least).select("bucket")
+    marks = bytearray(buckets)
+    for row in frequent.toLocalIterator():
+        marks[row["bucket"]] = 1
+    return pairs.where(F.substring(F.lit(marks), own.cast("int") + 1, F.lit(1)) == F.lit(bytearray(b"\x01")))
+
+
 def frequent_pairs(baskets: DataFrame, minsup: float, buckets: int = 1_000_003,
                    n: int | None = None) -> DataFrame:
     """Frequent pairs after item-count and hashed pair-bucket filters (PCY).
 
-    Pass 1 counts items and the baskets falling in each hash bucket of each
-    pair; pass 2 counts exactly only pairs of frequent items whose bucket is
-    frequent.  The filters only prune candidates, so the bucket count never
-    changes the answer.
+    The first pass counts items, the second how many pairs of frequent items
+    fall in each hash bucket.  The third counts exactly the pairs whose bucket
+    is frequent; the others are dropped where they arise.  The filters only
+    prune candidates, so the bucket count never changes the answer.
     """
     n = n if n is not None else baskets.count()
     c = min_count(minsup, n)
     frequent_items = item_counts(baskets).where(F.col("freq") >= c).select("item")
 
-    own_bucket = bucket(F.struct("a", "b"), buckets, salt=17).alias("bucket")
-    hot_buckets = (_item_pairs(baskets, "items", []).groupBy(own_bucket).agg(F.count(F.lit(1)).alias("nb"))
-                   .where(F.col("nb") >= c).select("bucket"))
     pruned = (baskets.select("tid", F.explode("items").alias("item"))
               .join(frequent_items, "item", "left_semi")
               .groupBy("tid").agg(F.array_sort(F.collect_list("item")).alias("items")))
-    # Counted before they meet the buckets, so a common pair is one row by then.
-    counted = _item_pairs(pruned, "items", []).groupBy("a", "b").agg(F.count(F.lit(1)).alias("freq"))
-    return (counted.select("*", own_bucket).join(hot_buckets, "bucket", "left_semi")
-            .where(F.col("freq") >= c)
+    pairs = _item_pairs(cut_lineage(pruned), "items", [])
+    counted = pairs_of_frequent_buckets(pairs, c, buckets).groupBy("a", "b").agg(F.count(F.lit(1)).alias("freq"))
+    return (counted.where(F.col("freq") >= c)
             .select(F.col("a").alias("item_a"), F.col("b").alias("item_b"),
                     F.col("freq").cast("long").alias("freq"),
                     (F.col("freq") / F.lit(float(n))).alias("support")))
@@ -373,25 +382,26 @@ def expand_closed(closed: DataFrame, n: int) -> DataFrame:
 def top_k_itemsets(baskets: DataFrame, k: int, n: int | None = None) -> DataFrame:
     """Itemsets whose freq is at least the k-th highest freq of all itemsets.
 
-    Every single item is an itemset, so the k-th highest item count t is a
-    lower bound for that cut-off; one mining run at count t finds it.  With
-    fewer than k items the run starts at the rarest item's count, which is
-    halved until there are k itemsets.
+    Mining at a low count is costly, as a large basket of rare items has very
+    many subsets.  So the count starts at a quarter of the most frequent item's
+    and is halved until there are k itemsets.  It never has to fall below the
+    k-th highest item count, as every single item is an itemset.
     """
     if k < 1:
         raise ValueError("k must be >= 1")
     n = n if n is not None else baskets.count()
     counts = item_counts(baskets)
     top = counts.orderBy(F.col("freq").desc()).limit(k).agg(
-        F.min("freq").alias("t"), F.count(F.lit(1)).alias("m")).first()
+        F.min("freq").alias("t"), F.max("freq").alias("most"), F.count(F.lit(1)).alias("m")).first()
     if not top["m"]:
         return baskets.sparkSession.createDataFrame([], ITEMSET_SCHEMA)
-    t = top["t"]
+    least = top["t"] if top["m"] == k else 1
+    t = max(least, top["most"] // 4)
     while True:
         mined = cut_lineage(frequent_itemsets(baskets, 1.0, n=n, count=t))
-        if t == 1 or mined.count() >= k:
+        if t == least or mined.count() >= k:
             break
-        t = max(1, t // 2)
+        t = max(least, t // 2)
     fk = mined.orderBy(F.col("freq").desc()).limit(k).agg(F.min("freq")).first()[0]
     return mined.where(F.col("freq") >= fk)
 
@@ -399,8 +409,8 @@ def top_k_itemsets(baskets: DataFrame, k: int, n: int | None = None) -> DataFram
 def top_k_closed_itemsets(baskets: DataFrame, k: int, n: int | None = None) -> DataFrame:
     """Closed itemsets whose freq is at least the k-th highest closed freq.
 
-    Mines at a count threshold t (starting at the k-th highest item count)
-    and halves it until k closed itemsets are found; closedness of an itemset
+    Mines at a count threshold t (starting at a quarter of the highest item
+    count, or the k-th highest if that is more) and halves it until k closed itemsets are found; closedness of an itemset
     at or above t is decided by itemsets at or above t alone.
     """
     if k < 1:
@@ -408,10 +418,11 @@ def top_k_closed_itemsets(baskets: DataFrame, k: int, n: int | None = None) -> D
     n = n if n is not None else baskets.count()
     counts = item_counts(baskets)
     top = counts.orderBy(F.col("freq").desc()).limit(k).agg(
-        F.min("freq").alias("t"), F.count(F.lit(1)).alias("m")).first()
+        F.min("freq").alias("t"), F.max("freq").alias("most"), F.count(F.lit(1)).alias("m")).first()
     if not top["m"]:
         return baskets.sparkSession.createDataFrame([], ITEMSET_SCHEMA)
-    t = top["t"]
+    least = top["t"] if top["m"] == k else 1
+    t = max(least, top["most"] // 4)
     while True:
         closed = cut_lineage(closed_itemsets(frequent_itemsets(baskets, 1.0, n=n, count=t)))
         m = closed.count()

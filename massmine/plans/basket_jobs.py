@@ -110,13 +110,15 @@ def top_k_closed_itemsets_job(spark: SparkSession, data_dir: str, k: int = 10) -
     return ops.top_k_closed_itemsets(baskets(spark, data_dir), k)
 
 
-def contingency_table_job(spark: SparkSession, data_dir: str, minsup: float = MINSUP,
-                          minconf: float = MINCONF) -> DataFrame:
-    """Two-by-two counts for every rule found at the given thresholds."""
+def contingency_table_job(spark: SparkSession, data_dir: str, minsup: float = MINSUP, minconf: float = MINCONF,
+                          rules: list[tuple[list[str], list[str]]] | None = None) -> DataFrame:
+    """Two-by-two counts for the given rules, or for every rule found at the given thresholds."""
     b = baskets(spark, data_dir)
     n = b.count()
-    rules = ops.association_rules(cut_lineage(ops.frequent_itemsets(b, minsup, n)), n, minconf)
-    return ops.contingency_table(b, rules.select("antecedent", "consequent"), n)
+    if rules is not None:
+        return ops.contingency_table(b, spark.createDataFrame(rules, "antecedent array<string>, consequent array<string>"), n)
+    found = ops.association_rules(cut_lineage(ops.frequent_itemsets(b, minsup, n)), n, minconf)
+    return ops.contingency_table(b, found.select("antecedent", "consequent"), n)
 
 
 def rank_rules_by_lift_job(spark: SparkSession, data_dir: str, minsup: float = MINSUP,

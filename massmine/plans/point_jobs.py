@@ -13,7 +13,7 @@ from massmine.operators import evaluation as E
 from massmine.operators.diversity import diverse_subset, farthest_pairs
 from massmine.operators.pairwise import pairs_within
 from massmine.session import cut_lineage, read_table, scratch_path
-from massmine.sources.parse import parse_vector_lines
+from massmine.sources.parse import LEADING_DIGIT, parse_vector_lines
 from massmine.sources.store import append_rows, replace_table
 
 DATASET = "emb16"
@@ -117,7 +117,7 @@ def kmeans_fit_assign_job(spark: SparkSession, data_dir: str, dataset: str = DAT
     seeds = [list(r["coords"]) for r in C.kmeans_pp(pts, k, seed, 2).orderBy("step").collect()]
     res = C.lloyd(pts, seeds, max_iter, tol)
     root = out_root or scratch_path(spark, "kmeans")
-    run = f"{root}/dataset={dataset}/k={k}/seed={seed}"
+    run = f"{root}/dataset={dataset}/k={k}/seed={seed}/max_iter={max_iter}/tol={tol}"
     replace_table(spark.createDataFrame([(i, c, n) for i, (c, n) in enumerate(zip(res["centers"], res["counts"]))],
                                         "cluster int, centroid array<double>, n_points long"), f"{run}/centers")
     assigned = C.assign_to(pts, res["centers"]).withColumn("cost", F.lit(res["cost"]))
@@ -158,7 +158,7 @@ def diversity_max(spark: SparkSession, lines: DataFrame, dataset: str, k: int, b
     to ``chosen``; one (distance, coreset_s, final_s) row is appended to the
     ``results`` log without touching earlier rows.
     """
-    parsed = parse_vector_lines(lines.where(F.col("dataset") == dataset)).cache()
+    parsed = parse_vector_lines(lines.where(F.col("dataset") == dataset), number=LEADING_DIGIT).cache()
     counts = parsed.agg(F.count_if(F.col("status") == "ok").alias("v"),
                         F.count_if(F.col("status") != "ok").alias("i")).first()
     replace_table(parsed.where(F.col("status") != "ok").select("line_id", "dataset", "status"),
