@@ -172,7 +172,7 @@ def pretokens(text: str | None) -> list[str]:
     return PRETOKEN.findall(SPACE + text.replace(" ", SPACE)) if text else []
 
 
-def text_slices(column: pa.Array, max_chars: int = 1 << 22):
+def text_slices(column: pa.Array, max_chars: int = 1 << 21):
     """Lists of texts of a bounded total length, a longer text by itself."""
     some, n = [], 0
     for text in column:
