@@ -1,10 +1,12 @@
-"""Repeated passages, found by the hashes of all shortest long-enough stretches of pieces; DataFrame functions only.
-
-A text is cut at line ends and sentence ends.  A stretch is a run of neighbouring
-pieces with just enough characters: from every piece the shortest one that starts
-there, and the shortest one that ends there.  Every passage of that many characters
-is the union of the stretches inside it, so a passage has an earlier copy exactly
-where its stretches have one, whatever else surrounds their lines elsewhere.
+"""Repeated passages by winnowing over the hashes of lines and sentences; DataFrame functions only.
+
+A text is cut into pieces at line ends and sentence ends.  From every piece on, the
+shortest stretch of half the minimum length is hashed.  A window is the shortest
+stretch of the full length; the least of the hashes that start in its first half is
+its fingerprint.  A fingerprint depends on nothing outside its window, so copies of a
+long enough passage share one in every window.  Where a fingerprint has several places,
+the match is extended both ways to the windows around it, and a window repeats
+where an earlier place has all of it.  A longer passage is the union of its windows.
 """
 
 from __future__ import annotations
@@ -23,8 +25,9 @@ def _pieces(text: str = "text") -> Column:
     return F.split(text, r"(?<=\n)(?=[^\r\n])|(?<=[.!?] )", -1)
 
 
-def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
-    """(doc_id, version, first, last, hash) of the shortest stretches of ``min_chars`` characters."""
+def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Per text, arrays over its pieces: ``h`` hash, ``end`` last piece of the window, ``mark`` its fingerprint and place."""
+    half = max(min_chars // 2, 1)
     # after a final space comes an empty piece, which is no text
     trimmed = docs.select("doc_id", F.xxhash64("text").alias("version"), F.transform(
         F.filter(_pieces(), lambda x: x != ""), lambda x: F.btrim(x, F.lit(" \t\r\n"))).alias("p"))
@@ -36,22 +39,38 @@ def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
         k = steps[-1]
         rows = rows.withColumn(f"s{2 * k}", F.transform(f"s{k}", lambda x, i: x + F.coalesce(F.get(f"s{k}", i + k), F.lit(0))))
         steps.append(2 * k)
-    # from each piece go on, in ever smaller steps, while characters are missing
-    rows = rows.withColumn("to", F.transform("s1", lambda x, i: F.struct(i.alias("at"), F.lit(min_chars).alias("missing"))))
-    for k in reversed(steps):
-        size = lambda x: F.get(f"s{k}", x["at"])
-        rows = rows.withColumn("to", F.transform("to", lambda x: F.when(size(x) < x["missing"], F.struct(
-            (x["at"] + k).alias("at"), (x["missing"] - size(x)).alias("missing"))).otherwise(x)))
-    rows = rows.select("doc_id", "version", "h", F.transform("to", lambda x: F.when(x["at"] < F.size("h"), x["at"])).alias("end"))
-
-    def from_piece(end: Column, i: Column) -> Column:
-        """The shortest stretch from piece ``i`` on, and those that end later but before the next piece's."""
-        until = F.greatest(end, F.coalesce(F.get("end", i + 1), F.size("h")) - 1)
-        return F.when(end.isNotNull(), F.transform(F.sequence(end, until), lambda last: F.struct(
-            i.alias("first"), last.alias("last"), F.xxhash64(F.slice("h", i + 1, last - i + 1)).alias("hash"))))
-
-    found = F.flatten(F.filter(F.transform("end", from_piece), lambda x: x.isNotNull()))
-    return rows.select("doc_id", "version", F.explode(found).alias("f")).select("doc_id", "version", "f.*")
+    for name, chars in (("middle", half), ("end", min_chars)):
+        # from each piece go on, in ever smaller steps, while characters are missing
+        rows = rows.withColumn(name, F.transform("s1", lambda x, i: F.struct(i.alias("at"), F.lit(chars).alias("missing"))))
+        for k in reversed([k for k in steps if k < chars]):
+            size = lambda x: F.get(f"s{k}", x["at"])
+            rows = rows.withColumn(name, F.transform(name, lambda x: F.when(size(x) < x["missing"], F.struct(
+                (x["at"] + k).alias("at"), (x["missing"] - size(x)).alias("missing"))).otherwise(x)))
+        rows = rows.withColumn(name, F.transform(name, lambda x: F.when(x["at"] < F.size("h"), x["at"])))
+    rows = rows.withColumn("half", F.transform("middle", lambda to, i: F.struct(
+        F.xxhash64(F.slice("h", i + 1, to - i + 1)).alias("hash"), i.alias("at"))))
+    mark = F.transform("end", lambda to, i: F.when(
+        to.isNotNull(), F.array_min(F.slice("half", i + 1, F.get("middle", i) - i + 1))))
+    return rows.select("doc_id", "version", "h", "end", mark.alias("mark"))
+
+
+def _extended(end: Column, i: Column) -> Column:
+    """The window from piece ``i`` on, and its extensions that end before the next piece's window."""
+    until = F.greatest(end, F.coalesce(F.get("end", i + 1), F.size("h")) - 1)
+    return F.transform(F.sequence(end, until), lambda last: F.struct(
+        last.alias("last"), F.xxhash64(F.slice("h", i + 1, last - i + 1)).alias("hash")))
+
+
+def _join_places(places: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Joins many places with one row per key, which has their number ``n``.
+
+    Keys with more than one in 2,000 of all places, fewer than 2,000 by that, are broadcast: no task gets all their places.
+    """
+    total = keys.agg(F.sum("n").alias("total"))
+    sized = keys.join(F.broadcast(total)).withColumn("hot", F.col("n") * 2000 > F.col("total")).drop("total", "n")
+    hot = F.broadcast(sized.where("hot").drop("hot"))
+    return (places.join(hot, key)
+            .unionByName(places.join(hot, key, "left_anti").join(sized.where("not hot").drop("hot"), key)))
 
 
 def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -59,19 +78,24 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
     ``version`` is the hash of the text, which tells rows with one id apart.
     """
-    found = _stretches(docs, min_chars)
-    first = (found.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("hash", "first_id"))
-    # few stretches are repeated; writing them out saves finding them twice
-    again = cut_lineage(found.join(first, "hash"))
-    source = (again.where("doc_id <=> first_id").groupBy("hash")
-              .agg(F.min(F.struct("version", "first")).alias("s")))
-    met = again.join(source, "hash").where(
-        ~(F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("version") == F.col("s.version")) & (F.col("first") == F.col("s.first"))))
+    texts = cut_lineage(_windows(docs, min_chars))
+    # neighbouring windows mostly choose the same place, which counts once
+    chosen = F.filter("mark", lambda m, i: m.isNotNull() & ~m["at"].eqNullSafe(F.get("mark", i - 1)["at"]))
+    shared = cut_lineage(texts.select(F.explode(F.transform(chosen, lambda m: m["hash"])).alias("mark"))
+                         .groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
+    windows = F.filter(F.transform("end", lambda to, i: F.when(to.isNotNull(), F.struct(
+        F.get("mark", i)["hash"].alias("mark"), i.alias("first"), _extended(to, i).alias("to")))), lambda x: x.isNotNull())
+    places = texts.select("doc_id", "version", F.explode(windows).alias("w")).select("doc_id", "version", "w.*")
+    # few windows have a shared fingerprint; writing them out saves finding them twice
+    met = cut_lineage(_join_places(places, shared, "mark").select("doc_id", "version", "first", F.explode("to").alias("to"))
+                      .select("doc_id", "version", "first", "to.*"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "version", "first")
+    source = met.groupBy("hash").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    again = _join_places(met, cut_lineage(source), "hash").where(place != F.col("source"))
 
     in_text = Window.partitionBy("doc_id", "version").orderBy("first", "last")
     reached = F.max("last").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    return (met.select("doc_id", "version", "first", "last")
+    return (again.select("doc_id", "version", "first", "last")
             .withColumn("new", F.when(F.col("first") <= reached + 1, 0).otherwise(1))
             .withColumn("run", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
             .groupBy("doc_id", "version", "run").agg(F.min("first").alias("first"), F.max("last").alias("last"))
