@@ -25,6 +25,11 @@ def _pieces(text: str = "text") -> Column:
     return F.split(text, r"(?<=\n)(?=[^\r\n])|(?<=[.!?] )", -1)
 
 
+def _part(array: str, first: Column, last: Column) -> Column:
+    """Elements ``first`` to ``last``.  Unlike ``slice``, it doesn't read the whole array, which would cost long texts a square."""
+    return F.transform(F.sequence(first, last), lambda at: F.get(array, at))
+
+
 def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
     """Per text, arrays over its pieces: ``h`` hash, ``end`` last piece of the window, ``mark`` its fingerprint and place."""
     half = max(min_chars // 2, 1)
@@ -48,9 +53,9 @@ def _windows(docs: DataFrame, min_chars: int) -> DataFrame:
                 (x["at"] + k).alias("at"), (x["missing"] - size(x)).alias("missing"))).otherwise(x)))
         rows = rows.withColumn(name, F.transform(name, lambda x: F.when(x["at"] < F.size("h"), x["at"])))
     rows = rows.withColumn("half", F.transform("middle", lambda to, i: F.struct(
-        F.xxhash64(F.slice("h", i + 1, to - i + 1)).alias("hash"), i.alias("at"))))
+        F.xxhash64(_part("h", i, to)).alias("hash"), i.alias("at"))))
     mark = F.transform("end", lambda to, i: F.when(
-        to.isNotNull(), F.array_min(F.slice("half", i + 1, F.get("middle", i) - i + 1))))
+        to.isNotNull(), F.array_min(_part("half", i, F.get("middle", i)))))
     return rows.select("doc_id", "version", "h", "end", mark.alias("mark"))
 
 
@@ -58,7 +63,7 @@ def _extended(end: Column, i: Column) -> Column:
     """The window from piece ``i`` on, and its extensions that end before the next piece's window."""
     until = F.greatest(end, F.coalesce(F.get("end", i + 1), F.size("h")) - 1)
     return F.transform(F.sequence(end, until), lambda last: F.struct(
-        last.alias("last"), F.xxhash64(F.slice("h", i + 1, last - i + 1)).alias("hash")))
+        last.alias("last"), F.xxhash64(_part("h", i, last)).alias("hash")))
 
 
 def _join_places(places: DataFrame, keys: DataFrame, key: str) -> DataFrame:
