@@ -41,6 +41,10 @@ def test_mean_distances(spark):
     rows, df = labelled(spark)
     pairs = [(a[2] == b[2], math.dist(a[3], b[3])) for i, a in enumerate(rows) for b in rows[:i] if a[0] == b[0] == 1]
     mean = lambda d: pytest.approx(sum(d) / len(d))
+    apart = {x.center_set: x for x in E.cohesion_separation(df).collect()}
+    assert (apart[1].cohesion, apart[1].separation) == (mean([d for same, d in pairs if same]), mean([d for same, d in pairs if not same]))
+    assert apart[1].n_same_pairs + apart[1].n_cross_pairs == len(pairs)
+    assert (apart[3].n_points, apart[3].n_same_pairs, apart[3].cohesion, apart[3].separation) == (1, 0, None, None)
     means = {x.center_set: x for x in E.avg_pairwise_distance(df, "center_set").collect()}
     assert (means[1].n_pairs, means[1].mean_distance) == (len(pairs), mean([d for _, d in pairs]))
     assert (means[3].n_pairs, means[3].mean_distance) == (0, None)
