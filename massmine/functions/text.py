@@ -18,13 +18,15 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 WORD_PATTERN = f"[^{WHITESPACE_CLASS}]+"
+WHITESPACE = "".join(map(chr, (*range(0x09, 0x0e), *range(0x1c, 0x21), 0x85, 0xa0, 0x1680, *range(0x2000, 0x200b),
+                              0x2028, 0x2029, 0x202f, 0x205f, 0x3000)))
 EDGE_WHITESPACE_PATTERN = f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
 
 
 def words(text: Column) -> Column:
     """Array of maximal non-whitespace runs; null text gives an empty array."""
     return F.coalesce(
-        F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0),
+        F.array_remove(F.split(F.translate(text, WHITESPACE, " " * len(WHITESPACE)), " ", -1), ""),
         F.array().cast("array<string>"),
     )
 

@@ -1,5 +1,9 @@
+import random
+
+from massmine.operators import simjoin
 from massmine.operators.simjoin import edit_join, hamming_join, jaccard_join
 from massmine.plans import basket_jobs, point_jobs, text_jobs
+from massmine.session import cut_lineage
 from tests.compare import duck, rows_of, same_rows
 
 
@@ -65,3 +69,16 @@ def test_joins_match_sql(spark, sf001):
               duck(sf001, basket_jobs.BASKET_JACCARD_JOIN_SQL))
     same_rows(rows_of(text_jobs.corpus_near_duplicates_job(spark, sf001)),
               duck(sf001, text_jobs.CORPUS_NEAR_DUPLICATES_SQL))
+
+
+def test_jaccard_large_sets(spark, monkeypatch):
+    """Whole sets are only moved for pairs that are near each other."""
+    kept = []
+    monkeypatch.setattr(simjoin, "cut_lineage", lambda df: kept.append(cut_lineage(df)) or kept[-1])
+    rng = random.Random(3)
+    sets = [rng.sample(range(3000), 1500) for _ in range(60)]
+    sets += [s[20:] + list(range(3000, 3020)) for s in sets[:5]]
+    df = spark.createDataFrame([(i, [f"w{x}" for x in s]) for i, s in enumerate(sets)], "id long, items array<string>")
+    got = {(r.id_a, r.id_b): round(r.distance, 9) for r in jaccard_join(df, 0.2, "id").collect()}
+    assert got == {(i, 60 + i): round(1 - 1480 / 1520, 9) for i in range(5)}
+    assert [x.count() for x in kept if x.columns == ["set_a", "set_b"]] == [5]
