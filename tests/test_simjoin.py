@@ -82,3 +82,13 @@ def test_jaccard_large_sets(spark, monkeypatch):
     got = {(r.id_a, r.id_b): round(r.distance, 9) for r in jaccard_join(df, 0.2, "id").collect()}
     assert got == {(i, 60 + i): round(1 - 1480 / 1520, 9) for i in range(5)}
     assert [x.count() for x in kept if x.columns == ["set_a", "set_b"]] == [5]
+
+
+def test_jaccard_compares_equal_sets_once(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(simjoin, "cut_lineage", lambda df: kept.append(cut_lineage(df)) or kept[-1])
+    sets = [["a", "b", "c", "d"], ["e", "d", "c", "b", "a"]] * 30
+    df = spark.createDataFrame(list(enumerate(sets)), "id long, items array<string>")
+    got = {(r.id_a, r.id_b): round(r.distance, 9) for r in jaccard_join(df, 0.25, "id").collect()}
+    assert got == {(i, j): 0.2 * ((i + j) % 2) for j in range(60) for i in range(j)}
+    assert [x.count() for x in kept if x.columns == ["set_a", "set_b"]] == [1]
