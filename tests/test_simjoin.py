@@ -92,3 +92,16 @@ def test_jaccard_compares_equal_sets_once(spark, monkeypatch):
     got = {(r.id_a, r.id_b): round(r.distance, 9) for r in jaccard_join(df, 0.25, "id").collect()}
     assert got == {(i, j): 0.2 * ((i + j) % 2) for j in range(60) for i in range(j)}
     assert [x.count() for x in kept if x.columns == ["set_a", "set_b"]] == [1]
+
+
+def test_hamming_uses_bits_that_vary(spark):
+    """Bits that are the same in all codes make no segment of their own, which would pair all codes."""
+    rng = random.Random(5)
+    codes = [rng.getrandbits(40) << 12 for _ in range(300)]
+    codes += [c ^ (0b1011 << rng.randrange(12, 48)) for c in codes[:50]]
+    df = spark.createDataFrame(list(enumerate(codes)), "point_id long, code long")
+    masks = simjoin._segment_masks(df, 8, "code")
+    assert sum(m.bit_count() for m in masks) == 40 and min(m.bit_count() for m in masks) >= 4
+    got = {(r.id_a, r.id_b): r.distance for r in hamming_join(df, 8).collect()}
+    pairs = {(i, j): (codes[i] ^ codes[j]).bit_count() for j in range(len(codes)) for i in range(j)}
+    assert got == {k: d for k, d in pairs.items() if d <= 8}
