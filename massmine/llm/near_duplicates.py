@@ -28,7 +28,7 @@ HUBS = 4
 MIN_EQUAL = 5
 FILTER_BITS = 1 << 23
 #: How many candidates per document are confirmed at a time; the last step takes all that are left.
-LINKS_TRIED = (1, 3, None)
+LINKS_TRIED = (4, None)
 #: Sets are compared on so many bytes of each shingle's hash.
 HASH_BYTES = 5
 

@@ -2,11 +2,46 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from massmine.session import cut_lineage
 
+#: So many edges share a part, and one task remembers so many vertices at a time.
+PART_EDGES = 100_000
+
+
+def _part_stars(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Replaces the edges of a part by links from each vertex to the lowest one that they lead to."""
+    def run(batches):
+        lower, schema = {}, None
+
+        def find(v):
+            while (up := lower.get(v, v)) != v:
+                lower[v] = v = lower.get(up, up)
+            return v
+
+        def stars():
+            return pa.RecordBatch.from_arrays([pa.array(list(lower), schema.field(0).type),
+                                               pa.array([find(v) for v in lower], schema.field(1).type)], ["a", "b"])
+
+        for batch in batches:
+            schema = batch.schema
+            for a, b in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                a, b = find(a), find(b)
+                if a != b:
+                    lower[max(a, b)] = min(a, b)
+            if len(lower) > limit:
+                yield stars()
+                lower.clear()
+        if lower:
+            yield stars()
+    return run
+
 
 def _large_star(e: DataFrame) -> DataFrame:
     """Links every neighbour v > u of u to the smallest of u's closed neighbourhood."""
@@ -26,10 +61,11 @@ def _small_star(e: DataFrame) -> DataFrame:
     return linked.unionByName(own).where(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame, part_edges: int = PART_EDGES) -> DataFrame:
     """Label every vertex with the lowest vertex id of its component: (id, label).
 
-    Alternates the large-star and small-star edge rewrites until the edge set
+    Each part of the edges is first reduced to stars by itself, which settles
+    a graph of up to ``part_edges`` edges.  A larger one then alternates the large-star and small-star edge rewrites until the edge set
     stops changing, at which point every vertex is linked to its
     component's minimum (Kiveris et al., 2014; O(log^2 n) rounds).  Both
     steps are aggregates and joins, so a vertex of very high degree never
@@ -37,8 +73,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     the shared folder.
     """
     e = cut_lineage(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                    .where(F.col("a") != F.col("b")).distinct())
-    size = e.count()
+                    .where(F.col("a") != F.col("b")))
+    parts = math.ceil(e.count() / part_edges)
+    if parts:
+        e = cut_lineage(e.coalesce(parts).mapInArrow(_part_stars(part_edges), e.schema))
+    size = e.count() if parts > 1 else 0
     while size:
         nxt = cut_lineage(_small_star(cut_lineage(_large_star(e))))
         before, size = size, nxt.count()
