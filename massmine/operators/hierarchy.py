@@ -2,11 +2,7 @@
 
 Single linkage is the minimum spanning tree cut: clusters at threshold t are
 the components of the tree's edges of length <= t, and k clusters come from
-removing its k - 1 longest edges.  The tree is found without all pairs
-reaching one place: each block pair of the block layout computes the
-minimum spanning tree of its own points (NumPy Prim), whose union holds a
-minimum spanning tree of all points; Borůvka rounds in Spark then reduce
-that union (about blocks x n edges) to the tree.
+removing its k - 1 longest edges.  :mod:`massmine.operators.spanning` finds the tree.
 """
 
 from __future__ import annotations
@@ -22,54 +18,12 @@ from pyspark.sql import functions as F
 from massmine.functions.vectors import sq_dist
 from massmine.operators import blocks as B
 from massmine.operators.centers import centroids, kcenter_coreset
-from massmine.operators.graph import boruvka_forest, connected_components
+from massmine.operators.graph import connected_components
 from massmine.operators.ranking import rank_by
+from massmine.operators.spanning import spanning_tree
 from massmine.session import cut_lineage
 
 
-def _prim(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    m = len(x)
-    if m < 2:
-        return np.array([], dtype=int), np.array([], dtype=int), np.array([])
-    d = np.sqrt(B.sq_dists(x, x))
-    in_tree = np.zeros(m, dtype=bool)
-    in_tree[0] = True
-    best = d[0].copy()
-    parent = np.zeros(m, dtype=int)
-    us, vs, ws = [], [], []
-    for _ in range(m - 1):
-        cand = np.where(in_tree, np.inf, best)
-        j = int(np.argmin(cand))
-        us.append(parent[j])
-        vs.append(j)
-        ws.append(cand[j])
-        in_tree[j] = True
-        closer = d[j] < best
-        best = np.where(closer, d[j], best)
-        parent = np.where(closer, j, parent)
-    return np.array(us), np.array(vs), np.array(ws)
-
-
-def spanning_tree(points: DataFrame, id_col: str = "point_id", coords: str = "coords",
-                  cap: int = B.DEFAULT_CAP) -> DataFrame:
-    """Euclidean minimum spanning tree edges (a, b, d) of a point set."""
-    rows, keys = B.self_pairs(points.select(id_col, coords), id_col, [], cap)
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        ids = pdf[id_col].to_numpy()
-        u, v, w = _prim(B.matrix(pdf[coords]))
-        if len(u) == 0:
-            return pd.DataFrame({"a": pd.Series([], dtype="int64"), "b": pd.Series([], dtype="int64"),
-                                 "d": pd.Series([], dtype="float64")})
-        return pd.DataFrame({"a": np.minimum(ids[u], ids[v]), "b": np.maximum(ids[u], ids[v]), "d": w})
-
-    local = rows.groupBy(*keys).applyInPandas(kernel, "a long, b long, d double")
-    local = cut_lineage(local)
-    if rows.select("_bi", "_bj").distinct().limit(2).count() == 1:
-        return local   # one block: its own tree is the tree of all points
-    return boruvka_forest(points.select(F.col(id_col).alias("id")), local)
-
-
 def _replay(pdf: pd.DataFrame) -> pd.DataFrame:
     """Merges clusters along edges (a, b, d) in order of length; clusters that meet at one length join the lowest in order."""
     size = dict(zip(pdf["a"], pdf["size_a"])) | dict(zip(pdf["b"], pdf["size_b"]))
